@@ -7,9 +7,14 @@ returns the result DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insightspark.operators import anomaly as an
+from insightspark.operators import changepoint as cp
+from insightspark.operators import correlation as co
+from insightspark.operators import seasonal as sz
 from insightspark.operators import series as se
+from insightspark.operators import trend as tr
 from insightspark.sources.tables import panel_rows
 
 
@@ -46,3 +51,60 @@ def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
 def severity_counts(spark: SparkSession, folder: str) -> DataFrame:
     series = load_series(spark, folder)
     return an.severity_counts(series, an.anomalies(series))
+
+
+def trend_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.trend_fit(load_series(spark, folder))
+
+
+def trend_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.trend_findings(tr.trend_stats(load_series(spark, folder)))
+
+
+def moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.moving_average(load_series(spark, folder))
+
+
+def finding_text(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.finding_text(tr.trend_stats(load_series(spark, folder)))
+
+
+def trend_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.trend_ranking(tr.trend_stats(load_series(spark, folder)))
+
+
+def site_breakdown_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend of every metric per dataset and reporting site (site compared trimmed, lower-cased)."""
+    panel = panel_rows(spark, folder).withColumn("site_key", F.lower(F.trim("site")))
+    panel = panel.where(F.col("site_key").isNotNull() & (F.col("site_key") != ""))
+    points = se.unpivot_metrics(panel, keep=["site_key"]).where(F.col("obs_time").isNotNull())
+    points = points.withColumnRenamed("obs_time", "ts")
+    return tr.grouped_trends(points, ["dataset_id", "site_key", "metric"])
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return co.correlation_matrix(panel_rows(spark, folder))
+
+
+def significant_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return co.significant_correlations(co.correlation_matrix(panel_rows(spark, folder)))
+
+
+def daily_resample(spark: SparkSession, folder: str) -> DataFrame:
+    return sz.daily_resample(load_series(spark, folder))
+
+
+def seasonal_decompose(spark: SparkSession, folder: str) -> DataFrame:
+    return sz.seasonal_decompose(sz.daily_resample(load_series(spark, folder)))
+
+
+def seasonal_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return sz.seasonal_findings(sz.seasonal_decompose(sz.daily_resample(load_series(spark, folder))))
+
+
+def change_point_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return cp.change_point_scores(load_series(spark, folder))
+
+
+def change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return cp.change_points(cp.change_point_scores(load_series(spark, folder)))
