@@ -33,8 +33,15 @@ def with_zone_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: stored wall-clock times are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table, timestamps as UTC ``timestamp``."""
+    use_utc(spark)
     return with_zone_timestamps(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
