@@ -46,18 +46,25 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return spark.createDataFrame([], schema)
 
 
-def handled_files(spark: SparkSession, root: str) -> DataFrame:
-    """file_id of every file already ingested or quarantined."""
-    catalog = _read_or_empty(spark, f"{root}/catalog", CATALOG_SCHEMA).select("file_id")
-    quarantine = _read_or_empty(spark, f"{root}/quarantine", CATALOG_SCHEMA).select("file_id")
-    return catalog.unionByName(quarantine)
+def handled_files(spark: SparkSession, root: str, except_batch: str) -> DataFrame:
+    """file_id of every file ingested or quarantined by batches other than ``except_batch``.
+
+    Leaving the batch's own output out makes a replay of the same batch id
+    rewrite the same files instead of finding them handled and writing nothing.
+    """
+    schema = StructType(list(CATALOG_SCHEMA.fields)).add("batch", StringType())
+    parts = []
+    for table in ("catalog", "quarantine"):
+        df = _read_or_empty(spark, f"{root}/{table}", schema)
+        parts.append(df.where(F.col("batch") != except_batch).select("file_id"))
+    return parts[0].unionByName(parts[1])
 
 
 def ingest_batch(uploads: DataFrame, root: str, batch_id: str | None = None, max_bytes: int = ld.MAX_UPLOAD_BYTES) -> None:
     """Screen, parse, profile and store one batch of landing files."""
     spark = uploads.sparkSession
     batch_id = batch_id or uuid.uuid4().hex
-    fresh = uploads.dropDuplicates(["file_id"]).join(handled_files(spark, root), "file_id", "left_anti")
+    fresh = uploads.dropDuplicates(["file_id"]).join(handled_files(spark, root, batch_id), "file_id", "left_anti")
     fresh = fresh.persist()
     screen = ld.csv_file_screen(fresh, max_bytes).persist()
     parsed = ld.parse_files(fresh, screen).persist()
@@ -128,8 +135,8 @@ def ingest_batch(uploads: DataFrame, root: str, batch_id: str | None = None, max
 
 def ingest_outcome(spark: SparkSession, root: str) -> DataFrame:
     """One row per handled file: ingested files from the catalog, others from quarantine."""
-    catalog = _read_or_empty(spark, f"{root}/catalog", CATALOG_SCHEMA)
-    quarantine = _read_or_empty(spark, f"{root}/quarantine", CATALOG_SCHEMA)
     cols = [f.name for f in CATALOG_SCHEMA.fields]
+    catalog = _read_or_empty(spark, f"{root}/catalog", CATALOG_SCHEMA).select(*cols)
+    quarantine = _read_or_empty(spark, f"{root}/quarantine", CATALOG_SCHEMA).select(*cols)
     pending = quarantine.select(*cols).join(catalog.select("file_id"), "file_id", "left_anti")
     return catalog.select(*cols).unionByName(pending).dropDuplicates(["file_id"])
