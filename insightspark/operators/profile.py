@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from insightspark.functions.constants import METRIC_COLUMNS, PROFILE_COLUMNS, TEXT_COLUMNS, VALID_ROLES
 
 # Text form of a timestamp in samples.
-TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
+TIME_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def _strip(col: Column) -> Column:
+    """Remove surrounding white space of any kind."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
 def column_position(col: str = "column_name") -> Column:
@@ -142,8 +147,8 @@ def column_roles(types: DataFrame, overrides: DataFrame) -> DataFrame:
     valid = (
         overrides.select(
             "dataset_id",
-            F.lower(F.trim("column_name")).alias("_name"),
-            F.lower(F.trim("role")).alias("_role"),
+            F.lower(_strip(F.col("column_name"))).alias("_name"),
+            F.lower(_strip(F.col("role"))).alias("_role"),
             "set_at",
             "override_id",
         ).where(F.col("_role").isin(*VALID_ROLES))
@@ -153,7 +158,7 @@ def column_roles(types: DataFrame, overrides: DataFrame) -> DataFrame:
     cols = types.select("dataset_id", "column_name", "data_type", F.col("role").alias("detected_role"))
     joined = cols.join(
         winner,
-        (cols["dataset_id"] == winner["dataset_id"]) & (F.lower(F.trim(cols["column_name"])) == winner["_name"]),
+        (cols["dataset_id"] == winner["dataset_id"]) & (F.lower(_strip(cols["column_name"])) == winner["_name"]),
         "left",
     )
     return joined.select(
