@@ -25,6 +25,11 @@ from insightspark.functions.ordering import rank_in_order, running_sums, with_ha
 WINDOW_MICROS = 60 * 1_000_000
 
 
+def fold_buckets(df: DataFrame) -> int:
+    """Number of groups for pandas folds: each group holds many independent runs."""
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def is_success(status: str = "status") -> Column:
     return (F.col(status) >= 200) & (F.col(status) <= 299)
 
@@ -142,23 +147,33 @@ def rate_limit(events: DataFrame, limits: DataFrame) -> DataFrame:
     window = WINDOW_MICROS
 
     def admit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_r")
+        pdf = pdf.sort_values(["client_id", "route", "_run", "_r"])
         ts = pdf["_t"].to_numpy()
-        limit = int(pdf["_limit"].iloc[0])
-        admitted_ts: deque[int] = deque()
+        limits_arr = pdf["_limit"].to_numpy()
+        run_key = (pdf["client_id"] + "\x00" + pdf["route"] + "\x00" + pdf["_run"].astype(str)).to_numpy()
         counts = np.zeros(len(pdf), dtype=np.int32)
         ok = np.zeros(len(pdf), dtype=bool)
+        admitted_ts: deque[int] = deque()
+        current = None
         for i, t in enumerate(ts):
+            if run_key[i] != current:
+                current = run_key[i]
+                admitted_ts = deque()
             while admitted_ts and admitted_ts[0] < t - window:
                 admitted_ts.popleft()
             counts[i] = len(admitted_ts)
+            limit = int(limits_arr[i])
             if limit <= 0 or counts[i] < limit:
                 ok[i] = True
                 admitted_ts.append(t)
         return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "in_window": counts, "admitted": ok})
 
-    decided = runs.select(*keys, "_run", "_r", "_t", "_limit", "event_id").groupBy(*keys, "_run").applyInPandas(
-        admit, _ADMIT_SCHEMA
+    buckets = fold_buckets(events)
+    decided = (
+        runs.select(*keys, "_run", "_r", "_t", "_limit", "event_id")
+        .withColumn("_bucket", F.pmod(F.xxhash64(*keys, "_run"), F.lit(buckets)))
+        .groupBy("_bucket")
+        .applyInPandas(admit, _ADMIT_SCHEMA)
     )
     return reqs.select("event_id", "client_id", "route", "ts").join(decided, "event_id")
 
@@ -197,16 +212,21 @@ def quota_check(events: DataFrame, limits: DataFrame, admission: DataFrame) -> D
     jobs_used = F.least(F.col("_jobs_before"), F.greatest(F.col("daily_analysis_jobs_limit"), F.lit(0)))
 
     def fold_bytes(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("requests_used")
-        limit = int(pdf["daily_upload_bytes_limit"].iloc[0])
+        pdf = pdf.sort_values(["client_id", "usage_date", "requests_used"])
+        day_key = (pdf["client_id"] + "\x00" + pdf["usage_date"].astype(str)).to_numpy()
+        limits_arr = pdf["daily_upload_bytes_limit"].to_numpy()
         size = pdf["bytes"].fillna(0).astype("int64").to_numpy()
         ok_in = pdf["_eligible"].to_numpy()
-        used = 0
         before = np.zeros(len(pdf), dtype=np.int64)
         accepted = np.zeros(len(pdf), dtype=bool)
+        used = 0
+        current = None
         for i in range(len(pdf)):
+            if day_key[i] != current:
+                current = day_key[i]
+                used = 0
             before[i] = used
-            if ok_in[i] and used + size[i] <= limit:
+            if ok_in[i] and used + size[i] <= int(limits_arr[i]):
                 accepted[i] = True
                 used += max(int(size[i]), 0)
         return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "bytes_used": before, "upload_ok": accepted})
@@ -216,7 +236,11 @@ def quota_check(events: DataFrame, limits: DataFrame, admission: DataFrame) -> D
         .withColumn("_eligible", eligible)
         .select(*keys, "event_id", "requests_used", "bytes", "daily_upload_bytes_limit", "_eligible")
     )
-    folded = uploads.groupBy(*keys).applyInPandas(fold_bytes, _BYTES_SCHEMA)
+    folded = (
+        uploads.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(fold_buckets(events))))
+        .groupBy("_bucket")
+        .applyInPandas(fold_bytes, _BYTES_SCHEMA)
+    )
     out = counted.join(folded, "event_id", "left")
     kind = F.col("kind")
     accepted = (

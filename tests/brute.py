@@ -200,3 +200,42 @@ def rate_limit(events: pd.DataFrame, limits: dict[str, int]) -> pd.DataFrame:
                 admitted.append(rec.ts)
             rows.append((rec.event_id, inw, ok))
     return pd.DataFrame(rows, columns=["event_id", "in_window", "admitted"])
+
+
+def quota_check(events: pd.DataFrame, clients: pd.DataFrame, admitted: dict[int, bool]) -> pd.DataFrame:
+    defaults = {"viewer": (10000, 104857600, 100), "analyst": (50000, 524288000, 1000), "admin": (200000, 2147483648, 5000)}
+    lim = {}
+    for rec in clients.itertuples():
+        role = rec.role if rec.role in ("admin", "analyst") else "viewer"
+        d = defaults[role]
+        lim[rec.client_id] = (
+            d[0] if pd.isna(rec.daily_requests_limit) else int(rec.daily_requests_limit),
+            d[1] if pd.isna(rec.daily_upload_bytes_limit) else int(rec.daily_upload_bytes_limit),
+            d[2] if pd.isna(rec.daily_analysis_jobs_limit) else int(rec.daily_analysis_jobs_limit),
+        )
+    ev = events.drop_duplicates("event_id")
+    ev = ev[ev["kind"].isin(["request", "upload", "analysis_started"])].copy()
+    ev["usage_date"] = ev["ts"].dt.date
+    rows = []
+    for (c, day), g in ev.groupby(["client_id", "usage_date"]):
+        req_l, byte_l, job_l = lim.get(c, defaults["viewer"])
+        used_bytes = used_jobs = 0
+        for n, rec in enumerate(g.sort_values(["ts", "event_id"]).itertuples()):
+            ok_req = n < req_l
+            elig = admitted[rec.event_id] and ok_req
+            bu = ju = None
+            if rec.kind == "upload":
+                b = 0 if pd.isna(rec.bytes) else int(rec.bytes)
+                bu = used_bytes
+                acc = elig and used_bytes + b <= byte_l
+                if acc:
+                    used_bytes += max(b, 0)
+            elif rec.kind == "analysis_started":
+                ju = used_jobs
+                acc = elig and used_jobs < job_l
+                if acc:
+                    used_jobs += 1
+            else:
+                acc = elig
+            rows.append((rec.event_id, c, day, rec.kind, n, ok_req, bu, ju, acc))
+    return pd.DataFrame(rows, columns=["event_id", "client_id", "usage_date", "kind", "requests_used", "request_ok", "bytes_used", "jobs_used", "accepted"])
