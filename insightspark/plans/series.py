@@ -75,7 +75,8 @@ def trend_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_breakdown_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Trend of every metric per dataset and reporting site (site compared trimmed, lower-cased)."""
-    panel = panel_rows(spark, folder).withColumn("site_key", F.lower(F.trim("site")))
+    site = F.regexp_replace(F.col("site"), r"^\s+|\s+$", "")
+    panel = panel_rows(spark, folder).withColumn("site_key", F.lower(site))
     panel = panel.where(F.col("site_key").isNotNull() & (F.col("site_key") != ""))
     points = se.unpivot_metrics(panel, keep=["site_key"]).where(F.col("obs_time").isNotNull())
     points = points.withColumnRenamed("obs_time", "ts")
