@@ -66,3 +66,13 @@ def test_rate_limit(spark, case):
     limits = usage.effective_limits(spark, path).toPandas().set_index("client_id")["requests_per_minute"].to_dict()
     got = usage.rate_limit(spark, path).toPandas()[["event_id", "in_window", "admitted"]]
     assert mismatches(got, brute.rate_limit(events, limits), ["event_id"]) == []
+
+
+def test_quota_check(spark, case):
+    path, _ = case
+    events = pd.read_parquet(f"{path}/api_requests.parquet")
+    clients = pd.read_parquet(f"{path}/api_clients.parquet")
+    admission = usage.rate_limit(spark, path).toPandas()
+    want = brute.quota_check(events, clients, dict(zip(admission["event_id"], admission["admitted"])))
+    got = usage.quota_check(spark, path).toPandas()
+    assert mismatches(got, want, ["event_id"]) == []
