@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from insightspark.llm import leaks, pieces, quality, secrets
+from insightspark.llm import leaks, near, pieces, quality, repeats, secrets
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,13 @@ def sentencepiece_encoding(spark: SparkSession, folder: str, model_path: str | N
 def secret_scans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secrets.secret_report(read(spark, folder, "documents"))
+
+
+def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return near.near_components(read(spark, folder, "documents"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier one has."""
+    return repeats.removal_digests(read(spark, folder, "documents"))

@@ -120,8 +120,8 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return (
         postings.join(F.broadcast(wanted), "trigram")
         .groupBy("doc_id", "kind", "clause", "clauses", "choice", "trigrams")
-        .agg(F.count_distinct("trigram").alias("found"))
-        .where("found = trigrams")
+        .agg(F.count("*").alias("found"))
+        .where("found >= trigrams")
         .groupBy("doc_id", "kind", "clauses")
         .agg(F.count_distinct("clause").alias("met"))
         .where("met = clauses")
@@ -175,7 +175,8 @@ def secret_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     base = [rule.kind for rule in rules if rule.base]
     spans = F.col("secret_spans")
     found = find_secrets(docs.select("doc_id", "text"), rules)
-    counts = [F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    listed = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(listed) - F.size(F.array_remove(listed, kind))).cast("long").alias(f"n_{kind}") for kind in base]
     return found.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         *counts,
