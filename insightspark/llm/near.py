@@ -84,16 +84,29 @@ def _facts(docs: DataFrame) -> DataFrame:
         holders = np.frombuffer(fr.joined(table, "runs"), dtype=np.int64)
         held = holders[fr.equal_runs(fr.unpack(fr.joined(table, "hashes")))[0]]
         ids, shared = np.unique(held[held != _SEVERAL], return_counts=True)
-        none = np.full(len(ids), -1)
-        columns = {"doc": ids, "size": none, "signature": none, "shared": shared}
-        return pa.table({k: np.concatenate([settled[k], v]) for k, v in columns.items()})
+        found = np.zeros(len(ids), dtype=_FACTS)
+        found["doc"], found["size"], found["shared"] = ids, -1, shared
+        found = np.concatenate([settled, found])
+        part = fr.fragment_of(w.mix(found["doc"].view(np.int64).astype(np.uint64)), fragments)
+        found = found[np.argsort(part, kind="stable")]
+        present, begins = np.unique(np.sort(part), return_index=True)
+        packed = [found[a:b].tobytes() for a, b in zip(begins, np.append(begins[1:], len(found)), strict=True)]
+        return pa.table({"part": pa.array(present, pa.int32()), "facts": pa.array(packed, pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        facts = np.frombuffer(fr.joined(table, "facts"), dtype=_FACTS)
+        facts = facts[np.lexsort((-facts["size"], facts["doc"]))]
+        begins = np.flatnonzero(np.append(True, facts["doc"][1:] != facts["doc"][:-1]))
+        known = facts[begins]
+        shared = np.add.reduceat(facts["shared"], begins)
+        return pa.table({"doc_id": known["doc"].copy(), "n": known["size"].copy(), "signature": known["signature"].copy(), "shared": shared})
 
     return (
         docs.mapInArrow(deal, fr.PACKED)
         .groupBy("fragment")
-        .applyInArrow(count, "doc long, size long, signature long, shared long")
-        .groupBy(F.col("doc").alias("doc_id"))
-        .agg(F.max("size").alias("n"), F.max_by("signature", "size").alias("signature"), F.sum("shared").alias("shared"))
+        .applyInArrow(count, "part int, facts binary")
+        .groupBy("part")
+        .applyInArrow(total, "doc_id long, n long, signature long, shared long")
     )
 
 
