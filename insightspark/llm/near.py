@@ -142,16 +142,15 @@ def _ordered_sets(docs: DataFrame, percent: int) -> DataFrame:
 
 def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that link: overlaps are counted in each part of the shingle order and summed."""
-    parts = sets.select("doc_id", "n", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), "grams").select(
-        "doc_id", "n", "part", F.filter("grams", lambda g: F.pmod(g, F.lit(PARTS)) == F.col("part")).alias("grams")
-    )
-    left = parts.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "part", F.col("grams").alias("grams_a"))
-    right = parts.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "part", F.col("grams").alias("grams_b"))
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.filter("grams", lambda g: F.pmod(g, F.lit(PARTS)) == part))
+    cut = fr.store(sets.select("doc_id", "n", parts.alias("parts")), "parts")
+    left = cut.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
+    right = cut.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
+    counts = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
     return (
         pairs.join(left, "a")
-        .join(right, ["b", "part"])
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("both"))
+        .join(right, "b")
+        .withColumn("both", F.aggregate(counts, F.lit(0), lambda total, count: total + count))
         .where((100 + percent) * F.col("both") >= percent * (F.col("n_a") + F.col("n_b")))
         .select("a", "b")
     )
@@ -160,8 +159,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that join the same documents as all links would."""
     lead = F.slice("grams", F.lit(1), F.col("lead"))
-    leads = sets.select("doc_id", "n", "shared", (F.col("shared") / F.col("n")).alias("rank"), F.explode(lead).alias("gram"))
-    possible = lambda a, b: (100 + percent) * F.least(f"{a}.shared", f"{b}.shared") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    leads = sets.select("doc_id", "n", "shared", (F.col("shared") / F.col("n")).alias("rank"), F.posexplode(lead).alias("place", "gram"))
+    possible = lambda a, b, most="shared": (100 + percent) * F.least(f"{a}.{most}", f"{b}.{most}") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
     leaders = leads.groupBy("gram").agg(F.max(F.struct("rank", (-F.col("doc_id")).alias("minus"), "n", "shared")).alias("top"), F.count("*").alias("size"))
     leaders = fr.store(leaders.where("size > 1").select("gram", (-F.col("top.minus")).alias("doc_id"), "top.n", "top.shared"), "leaders")
@@ -178,13 +177,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     marked = marked.join(leaders.select("gram", F.col("doc_id").alias("leader")), "gram").withColumn("apart", F.expr("label != leader"))
     marked = fr.store(marked, "marked")
     unsettled = marked.join(marked.where("apart").select("gram").distinct(), "gram", "left_semi").join(sets.select("doc_id", lead.alias("leads")), "doc_id")
-    unsettled = fr.store(unsettled, "unsettled")
+    unsettled = fr.store(unsettled.withColumn("left", F.col("shared") - F.col("place")), "unsettled")
     x, y = unsettled.where("apart").alias("x"), unsettled.alias("y")
     rest = (
         x.join(y, F.col("x.gram") == F.col("y.gram"))
-        .where((F.col("x.label") != F.col("y.label")) & (~F.col("y.apart") | (F.col("x.doc_id") < F.col("y.doc_id"))) & possible("x", "y"))
-        # Of all leading shingles that a pair shares, one makes the pair.
-        .where(F.array_min(F.array_intersect("x.leads", "y.leads")) == F.col("x.gram"))
+        .where((F.col("x.label") != F.col("y.label")) & (~F.col("y.apart") | (F.col("x.doc_id") < F.col("y.doc_id"))))
+        # The first shingle that a pair shares makes the pair; none before it can count for the overlap.
+        .where(possible("x", "y", "left") & (F.array_intersect("x.leads", "y.leads")[0] == F.col("x.gram")))
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     )
     return links.unionByName(_overlaps(rest, sets, percent))
