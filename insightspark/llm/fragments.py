@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from insightspark.llm import words as w
 
 #: Characters of text whose windows one fragment holds on average.
-FRAGMENT_CHARS = 16 << 20
+FRAGMENT_CHARS = 8 << 20
 #: Bytes of text that a map task hashes before it sends what it has.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 PACKED = "fragment int, runs binary, hashes binary, settled binary"
 
