@@ -87,10 +87,11 @@ def _facts(docs: DataFrame) -> DataFrame:
         found = np.zeros(len(ids), dtype=_FACTS)
         found["doc"], found["size"], found["shared"] = ids, -1, shared
         found = np.concatenate([settled, found])
-        part = fr.fragment_of(w.mix(found["doc"].view(np.int64).astype(np.uint64)), fragments)
+        part = fr.fragment_of(w.mix(found["doc"].astype(np.uint64)), fragments)
         found = found[np.argsort(part, kind="stable")]
         present, begins = np.unique(np.sort(part), return_index=True)
-        packed = [found[a:b].tobytes() for a, b in zip(begins, np.append(begins[1:], len(found)), strict=True)]
+        bounds = np.append(begins, len(found))
+        packed = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return pa.table({"part": pa.array(present, pa.int32()), "facts": pa.array(packed, pa.binary())})
 
     def total(table: pa.Table) -> pa.Table:
