@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from insightspark.llm import leaks, near, pieces, quality, repeats, secrets
+from insightspark.llm import leaks, near, pages, pieces, quality, repeats, secrets, toxicity
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +45,16 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 50 words that an earlier one has."""
     return repeats.removal_digests(read(spark, folder, "documents"))
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract(read(spark, folder, "pages"))
+
+
+def toxicity_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels, by a checksum of the id, is never learned from."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    labels = read(spark, folder, "labels").where(~held_out)
+    scores = toxicity.toxicity_scores(read(spark, folder, "documents"), labels)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
