@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -56,6 +56,7 @@ class Pieces:
             raise ValueError("models that remove extra white space are not supported")
         self.ids = {self.text[i]: i for i in kinds[1]}
         self.bytes = {int(self.text[i][3:5], 16): i for i in kinds[6]}
+        self.values = {i: b for b, i in self.bytes.items()}
         self._set_pairs({i: model.pieces[i].score for i in kinds[1]})
         self.known: dict[str, tuple[str, int, str]] = {}
 
@@ -123,9 +124,7 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """Text of the ids, with spaces for marks and the bytes of byte pieces as UTF-8."""
-        values = {i: b for b, i in self.bytes.items()} if not hasattr(self, "_values") else self._values
-        self._values = values
-        data = b"".join(bytes([values[i]]) if i in values else self.text[i].encode() for i in ids)
+        data = b"".join(bytes([self.values[i]]) if i in self.values else self.text[i].encode() for i in ids)
         return data.decode("utf-8", "replace").replace(MARK, " ")
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, int, str]]:
@@ -154,19 +153,26 @@ def load(name: str) -> Pieces:
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Per text: its ids, and the text that decoding them gives."""
-    return _encoded(docs, model_path, "doc_id long, ids array<int>, decoded string", lambda ids, n, text: (list(map(int, ids.split(","))) if n else [], text))
+
+    def shape(ids: str, n: int, text: str) -> tuple[list[int], str]:
+        return [int(i) for i in ids.split(",")] if n else [], text
+
+    return _encoded(docs, model_path, {"ids": pa.list_(pa.int32()), "decoded": pa.string()}, "ids array<int>, decoded string", shape)
 
 
 def encoding_digests(docs: DataFrame, model_path: str) -> DataFrame:
     """Per text: the number of ids, and digests of the ids and of the decoded text."""
-    digest = lambda text: hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
-    return _encoded(docs, model_path, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", lambda ids, n, text: (n, digest(ids), digest(text)))
+
+    def shape(ids: str, n: int, text: str) -> tuple[int, str, str]:
+        return n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+
+    kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    return _encoded(docs, model_path, kinds, "n_tokens long, ids_sha256 string, decoded_sha256 string", shape)
 
 
-def _encoded(docs: DataFrame, model_path: str, schema: str, shape) -> DataFrame:
+def _encoded(docs: DataFrame, model_path: str, kinds: dict[str, pa.DataType], schema: str, shape: Callable[[str, int, str], tuple]) -> DataFrame:
     docs.sparkSession.sparkContext.addFile(model_path)
     name = model_path.rstrip("/").rpartition("/")[2]
-    names = [part.split()[0] for part in schema.split(", ")]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(name)
@@ -174,7 +180,7 @@ def _encoded(docs: DataFrame, model_path: str, schema: str, shape) -> DataFrame:
             for texts in w.pieces(batch.column("text")):
                 own = batch.slice(texts.row, len(texts))
                 found = [shape(*x) for x in model.encode([text or "" for text in own.column("text").to_pylist()])]
-                columns = [pa.array(column) for column in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), *columns], names=names)
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*found, strict=True), kinds.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([own.column("doc_id"), *columns], names=["doc_id", *kinds])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, f"doc_id long, {schema}")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightspark.llm import leaks, near, pages, pieces, quality, repeats, secrets, toxicity
+from insightspark.llm import brown, leaks, near, pages, pieces, private, quality, repeats, secrets, toxicity
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,17 @@ def toxicity_scoring(spark: SparkSession, folder: str) -> DataFrame:
     labels = read(spark, folder, "labels").where(~held_out)
     scores = toxicity.toxicity_scores(read(spark, folder, "documents"), labels)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def language_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a fifth of them, by a checksum of the id, is never learned from."""
+    docs = read(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1
+    scores = brown.text_scores(docs, docs.where(~held_out))
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return private.find_private(read(spark, folder, "documents"))
