@@ -91,7 +91,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for holders, places, anchors, hashes in fr.blocks(batches, _edges):
             settled, repeated = _repeated_spans(holders, places, hashes)
             holders, places, anchors, hashes = (x[~repeated] for x in (holders, places, anchors, hashes))
-            order = np.argsort(fr.fragment_of(anchors, fragments), kind="stable")
+            # Anchors are minima, so their own leading bits are mostly zero; mixed, they spread over all fragments.
+            order = np.argsort(fr.fragment_of(w.mix(anchors), fragments), kind="stable")
             holders, places, anchors, hashes = (x[order] for x in (holders, places, anchors, hashes))
             new = np.ones(len(order), dtype=bool)
             new[1:] = (holders[1:] != holders[:-1]) | (anchors[1:] != anchors[:-1]) | (places[1:] != places[:-1] + 1)
@@ -99,7 +100,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             runs = np.zeros(len(first), dtype=_RUN)
             runs["doc"], runs["anchor"], runs["start"] = holders[first], anchors[first], places[first]
             runs["count"] = np.diff(np.append(first, len(order)))
-            present, run_bounds = np.unique(fr.fragment_of(runs["anchor"], fragments), return_index=True)
+            present, run_bounds = np.unique(fr.fragment_of(w.mix(runs["anchor"]), fragments), return_index=True)
             bounds = np.append(first[run_bounds], len(order))
             yield fr.packed_rows(present, bounds, runs, np.append(run_bounds, len(runs)), hashes, settled)
 
