@@ -77,6 +77,9 @@ def csv_file_screen(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> Da
     )
 
 
+# Cells that a worker holds before it hands them on.
+CELLS_PER_FRAME = 50_000
+
 PARSED_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
@@ -104,7 +107,12 @@ def parse_files(uploads: DataFrame, screen: DataFrame) -> DataFrame:
     )
     na = frozenset(NA_TOKENS)
 
+    def frame(rows):
+        return pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
+
     def parse_batches(batches):
+        # A field may be as long as the largest accepted file.
+        csv.field_size_limit(max(MAX_UPLOAD_BYTES, csv.field_size_limit()))
         for pdf in batches:
             out = []
             for file_id, body, delim in zip(pdf["file_id"], pdf["body"], pdf["delimiter"]):
@@ -127,12 +135,15 @@ def parse_files(uploads: DataFrame, screen: DataFrame) -> DataFrame:
                     continue
                 width = len(header)
                 for rn, rec in enumerate(data):
+                    if len(out) >= CELLS_PER_FRAME:
+                        yield frame(out)
+                        out = []
                     for cn in range(width):
                         cell = rec[cn] if cn < len(rec) else None
                         if cell is not None and cell in na:
                             cell = None
                         out.append((file_id, 1, len(data), width, rn, cn, header[cn], cell))
-            yield pd.DataFrame(out, columns=[f.name for f in PARSED_SCHEMA.fields])
+            yield frame(out)
 
     return files.mapInPandas(parse_batches, PARSED_SCHEMA)
 

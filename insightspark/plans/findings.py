@@ -23,6 +23,10 @@ from insightspark.operators import trend as tr
 from insightspark.plans.dashboard import DashboardInputs
 from insightspark.sources.tables import read_table
 
+STORED = (
+    "analysis_type string, metric string, confidence double, explanation string, result string, "
+    "created_at timestamp, dataset_id string"
+)
 FINDING_COLUMNS = ("dataset_id", "analysis_type", "metric", "confidence", "explanation", "result")
 
 
@@ -106,19 +110,24 @@ def analyze_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return analysis_findings(spark, folder).withColumn("analyzed_at", F.current_timestamp())
 
 
-def store_findings(findings: DataFrame, insights: DataFrame, path: str, min_confidence: float = 0.3) -> None:
-    """Replace the findings of the analysed datasets; keep confident ones plus a summary."""
+def store_findings(findings: DataFrame, insights: DataFrame, analysed: DataFrame, path: str, min_confidence: float = 0.3) -> None:
+    """Replace the findings of the analysed datasets; keep confident ones plus a summary.
+
+    Every analysed dataset gets a summary, also without insights: it records
+    that the analysis ran, and replaces what an earlier one had found.
+    """
     kept = findings.where(F.col("confidence") > min_confidence)
-    summary = insights.groupBy("dataset_id").agg(
+    cards = insights.groupBy("dataset_id").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct("rank", "type", "metric", "priority", "confidence", "title")))).alias("result"),
         F.count(F.lit(1)).alias("_n"),
-    ).select(
+    )
+    summary = analysed.select("dataset_id").distinct().join(cards, "dataset_id", "left").select(
         "dataset_id",
         F.lit("summary").alias("analysis_type"),
         F.lit(None).cast("string").alias("metric"),
         F.lit(0.9).alias("confidence"),
-        F.format_string("%d key insights", "_n").alias("explanation"),
-        "result",
+        F.format_string("%d key insights", F.coalesce("_n", F.lit(0))).alias("explanation"),
+        F.coalesce("result", F.lit("[]")).alias("result"),
     )
     out = kept.unionByName(summary).withColumn("created_at", F.current_timestamp())
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id").parquet(path)
@@ -128,8 +137,8 @@ def findings_store(spark: SparkSession, folder: str, path: str | None = None) ->
     """Run the analysis, store its findings and return the stored table."""
     path = path or fresh_location(spark, "findings")
     ins = DashboardInputs(spark, folder)
-    store_findings(analysis_findings(spark, folder, ins), ins.insights, path)
-    return spark.read.parquet(path)
+    store_findings(analysis_findings(spark, folder, ins), ins.insights, read_table(spark, folder, "datasets"), path)
+    return spark.read.schema(STORED).parquet(path)
 
 
 def group_findings(stored: DataFrame) -> DataFrame:
