@@ -190,7 +190,7 @@ def cut_leaks(docs: DataFrame, benchmark: DataFrame, limit: int = BLOCK_BYTES) -
                     left = texts.data[stays].tobytes()
                     texts_out += [left[a:b].decode() for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 at = batch.schema.get_field_index("text")
-                texts_out = [None if old is None else new for old, new in zip(batch.column(at).is_valid().to_pylist(), texts_out, strict=True)]
+                texts_out = [new if valid else None for valid, new in zip(batch.column(at).is_valid().to_pylist(), texts_out, strict=True)]
                 yield batch.set_column(at, batch.schema.field(at), pa.array(texts_out, batch.schema.field(at).type))
 
         docs = docs.mapInArrow(rows, docs.schema)
