@@ -31,8 +31,10 @@ from insightspark.llm import words as w
 
 MARK = "▁"
 #: Encoded words that a Python worker remembers; longer words are not remembered.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 REMEMBERED_LENGTH = 40
+#: Characters of new words that are merged together; a longer word is merged on its own.
+MERGED_CHARS = 1 << 16
 
 _NONE = np.iinfo(np.int64).max
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -116,11 +118,17 @@ class Pieces:
 
     def encode_words(self, words: list[str]) -> Iterator[tuple[str, int, str]]:
         """Ids joined by commas, their number, and the decoded text of each word."""
-        for symbols in self.merge(words):
-            ids: list[int] = []
-            for symbol in symbols.tolist():
-                ids += [symbol] if symbol >= 0 else [self.bytes[b] for b in chr(-1 - symbol).encode()]
-            yield ",".join(map(str, ids)), len(ids), self.decode(ids)
+        begin = size = 0
+        for end, word in enumerate(words, 1):
+            size += len(word)
+            if size < MERGED_CHARS and end < len(words):
+                continue
+            for symbols in self.merge(words[begin:end]):
+                ids: list[int] = []
+                for symbol in symbols.tolist():
+                    ids += [symbol] if symbol >= 0 else [self.bytes[b] for b in chr(-1 - symbol).encode()]
+                yield ",".join(map(str, ids)), len(ids), self.decode(ids)
+            begin, size = end, 0
 
     def decode(self, ids: list[int]) -> str:
         """Text of the ids, with spaces for marks and the bytes of byte pieces as UTF-8."""
@@ -154,8 +162,8 @@ def load(name: str) -> Pieces:
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Per text: its ids, and the text that decoding them gives."""
 
-    def shape(ids: str, n: int, text: str) -> tuple[list[int], str]:
-        return [int(i) for i in ids.split(",")] if n else [], text
+    def shape(ids: str, n: int, text: str) -> tuple[np.ndarray, str]:
+        return np.fromstring(ids, dtype=np.int32, sep=",") if n else np.zeros(0, dtype=np.int32), text
 
     return _encoded(docs, model_path, {"ids": pa.list_(pa.int32()), "decoded": pa.string()}, "ids array<int>, decoded string", shape)
 
