@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 _SPLIT = 134217729.0  # 2**27 + 1, Veltkamp splitting constant for doubles
 
 
+def strip(col: Column) -> Column:
+    """Text without surrounding white space of any script, such as no-break and ideographic spaces."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def _rounded_tenths(a: Column, ties: str) -> Column:
     """Integer number of tenths nearest to a >= 0, deciding on the exact value."""
     p = a * F.lit(10.0)

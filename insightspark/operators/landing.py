@@ -28,6 +28,7 @@ from insightspark.functions.constants import (
     NA_TOKENS,
     SNIFF_BYTES,
 )
+from insightspark.functions.formatting import strip
 
 # English month names, full and three-letter, in calendar order.
 MONTH_NAMES = (
@@ -37,11 +38,6 @@ MONTH_NAMES = (
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
-def _strip(col: Column) -> Column:
-    """Remove surrounding white space of any kind (not only spaces)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
-
-
 def csv_file_screen(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
     """Accept or reject each landing file as CSV; detect encoding and delimiter."""
     files = uploads.dropDuplicates(["file_id"])
@@ -49,7 +45,7 @@ def csv_file_screen(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> Da
     head = F.substring("body", 1, SNIFF_BYTES)
     utf8 = F.is_valid_utf8(head.cast("string"))
     text = F.when(utf8, F.decode(head, "UTF-8")).otherwise(F.decode(head, "ISO-8859-1"))
-    lines = F.filter(F.split(text, r"\r\n|\r|\n"), lambda ln: _strip(ln) != "")
+    lines = F.filter(F.split(text, r"\r\n|\r|\n"), lambda ln: strip(ln) != "")
     first = F.try_element_at(lines, F.lit(1))
     has_delim = first.contains(",") | first.contains(";") | first.contains("\t")
     looks_csv = (F.size(lines) >= 2) & has_delim
@@ -155,7 +151,7 @@ def csv_scan(parsed: DataFrame) -> DataFrame:
 
 def number_value(cell: Column) -> Column:
     """Decimal or infinite number in a trimmed cell, else null."""
-    t = _strip(cell)
+    t = strip(cell)
     inf = F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).when(t.rlike(INFINITY_PATTERN), inf)
 
@@ -173,7 +169,7 @@ def csv_column_roles(parsed: DataFrame, sample: int = 20) -> DataFrame:
     cells = csv_scan(parsed).join(
         parsed.where(F.col("parse_ok") == 1).select("file_id", "n_records").distinct(), "file_id"
     )
-    numeric_ok = F.col("cell").isNull() | _strip(F.col("cell")).rlike(DECIMAL_PATTERN) | _strip(F.col("cell")).rlike(INFINITY_PATTERN)
+    numeric_ok = F.col("cell").isNull() | strip(F.col("cell")).rlike(DECIMAL_PATTERN) | strip(F.col("cell")).rlike(INFINITY_PATTERN)
     first = Window.partitionBy("file_id", "column_number").orderBy("record_number")
     firsts = (
         cells.where(F.col("cell").isNotNull())
@@ -249,7 +245,7 @@ def _ymd(y: Column, m: Column, d: Column) -> Column:
 
 def timestamp_value(cell: Column, dayfirst: bool = False) -> Column:
     """Timestamp of a date cell by the first matching format; impossible dates are null."""
-    t = _strip(cell)
+    t = strip(cell)
 
     def grp(pattern: str, i: int) -> Column:
         return F.regexp_extract(t, pattern, i)

@@ -14,16 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightspark.functions.constants import METRIC_COLUMNS, PROFILE_COLUMNS, TEXT_COLUMNS, VALID_ROLES
+from insightspark.functions.formatting import strip
 
 # Text form of a timestamp in samples.
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _strip(col: Column) -> Column:
-    """Remove surrounding white space of any kind."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
-
-
 def column_position(col: str = "column_name") -> Column:
     """0-based position of a column in the fixed profile order."""
     return F.array_position(F.array(*[F.lit(c) for c in PROFILE_COLUMNS]), F.col(col)) - 1
@@ -147,8 +143,8 @@ def column_roles(types: DataFrame, overrides: DataFrame) -> DataFrame:
     valid = (
         overrides.select(
             "dataset_id",
-            F.lower(_strip(F.col("column_name"))).alias("_name"),
-            F.lower(_strip(F.col("role"))).alias("_role"),
+            F.lower(strip(F.col("column_name"))).alias("_name"),
+            F.lower(strip(F.col("role"))).alias("_role"),
             "set_at",
             "override_id",
         ).where(F.col("_role").isin(*VALID_ROLES))
@@ -158,7 +154,7 @@ def column_roles(types: DataFrame, overrides: DataFrame) -> DataFrame:
     cols = types.select("dataset_id", "column_name", "data_type", F.col("role").alias("detected_role"))
     joined = cols.join(
         winner,
-        (cols["dataset_id"] == winner["dataset_id"]) & (F.lower(_strip(cols["column_name"])) == winner["_name"]),
+        (cols["dataset_id"] == winner["dataset_id"]) & (F.lower(strip(cols["column_name"])) == winner["_name"]),
         "left",
     )
     return joined.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insightspark.functions.formatting import strip
 from insightspark.operators import anomaly as an
 from insightspark.operators import changepoint as cp
 from insightspark.operators import correlation as co
@@ -75,8 +76,7 @@ def trend_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_breakdown_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Trend of every metric per dataset and reporting site (site compared trimmed, lower-cased)."""
-    site = F.regexp_replace(F.col("site"), r"^\s+|\s+$", "")
-    panel = panel_rows(spark, folder).withColumn("site_key", F.lower(site))
+    panel = panel_rows(spark, folder).withColumn("site_key", F.lower(strip(F.col("site"))))
     panel = panel.where(F.col("site_key").isNotNull() & (F.col("site_key") != ""))
     points = se.unpivot_metrics(panel, keep=["site_key"]).where(F.col("obs_time").isNotNull())
     points = points.withColumnRenamed("obs_time", "ts")

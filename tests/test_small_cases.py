@@ -147,3 +147,20 @@ def test_briefing_validation(spark):
     assert got[3]["status"] == "invalid_fields"
     assert got[4]["status"] == "invalid_fields"
     assert got[5]["status"] == "ok" and got[5]["confidence"] == 0.8 and got[5]["executive_summary"] == ""
+
+
+def test_briefing_items_keep_their_json_text(spark):
+    # Replies below are made up for the test.
+    bodies = [
+        (1, '{"key_findings": [{"title": "a", "detail": 12.0, "metric": {"z": 1, "a": [2]}, "impact": null}, {"title": "b"}]}'),
+        (2, '{"executive_summary": "first", "executive_summary": "last"}'),
+        (3, '{"overall_confidence": "1d"}'),
+        (4, '{"executive_summary": "x"} Hope this helps'),
+        (5, '{"executive_summary": "x"}\n```'),
+        (6, '{"overall_confidence": "\u00a00.5\u3000"}'),
+    ]
+    replies = spark.createDataFrame([(i, "d", "briefing", b) for i, b in bodies], "reply_id long, dataset_id string, kind string, body string")
+    got = {r["reply_id"]: r for r in assistant.briefing_parse(replies).collect()}
+    assert {i: r["status"] for i, r in got.items()} == {1: "ok", 2: "ok", 3: "invalid_fields", 4: "invalid_json", 5: "invalid_json", 6: "ok"}
+    assert [tuple(x) for x in got[1]["key_findings"]] == [("a", "12.0", '{"z":1,"a":[2]}', "null"), ("b", None, None, None)]
+    assert got[2]["executive_summary"] == "last" and got[6]["confidence"] == 0.5
