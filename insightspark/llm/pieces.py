@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding with a byte-pair model, by vectorised merge rounds.
 
 A text is cut before each word's leading space mark; no piece of a supported model
-crosses that place, so words are encoded on their own and repeated words only once.  All
-new words of a piece of text are merged together: their symbols lie in one flat array,
-each round finds every word's best pair by a segmented minimum, merges it leftmost first,
-and drops words that have no pair left.
+crosses that place, so words are encoded on their own, and a word that repeats within some
+texts only once.  Their different words are merged together: the symbols lie in one flat
+array, each round finds every word's best pair by a segmented minimum, merges it leftmost
+first, and drops words that have no pair left.  Ids, digits and decoded bytes are gathered
+from flat tables, so no Python object is made per word or id.
 
 A round may merge all places of a word's best pair at once only if that can't create a
 better pair; otherwise it merges the leftmost one.  The result is exactly the one that
@@ -16,12 +17,13 @@ A null or empty text has no ids and decodes to an empty text.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +32,46 @@ from sentencepiece import sentencepiece_model_pb2
 from insightspark.llm import words as w
 
 MARK = "▁"
-#: Encoded words that a Python worker remembers; longer words are not remembered.
-REMEMBERED_WORDS = 100_000
-REMEMBERED_LENGTH = 40
-#: Characters of new words that are merged together; a longer word is merged on its own.
-MERGED_CHARS = 1 << 16
+#: Bytes of different words that are merged together; a longer word is merged on its own.
+MERGED_BYTES = 1 << 17
 
 _NONE = np.iinfo(np.int64).max
-_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of many spans, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes))
+
+
+class Spelling:
+    """Some bytes for each id, in one flat table."""
+
+    def __init__(self, values: list[bytes]) -> None:
+        self.data = np.frombuffer(b"".join(values), dtype=np.uint8)
+        self.sizes = np.array([len(x) for x in values], dtype=np.int64)
+        self.starts = _offsets(self.sizes)[:-1]
+
+    def write(self, coded: Coded) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids, and where those of each text begin."""
+        sizes = self.sizes[coded.ids]
+        return self.data[_ranges(self.starts[coded.ids], sizes)], _offsets(sizes)[coded.offsets]
+
+
+@dataclass
+class Coded:
+    """Ids of some texts, and where those of each text begin (one entry more than texts)."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
 
 
 class Pieces:
-    """Vocabulary of a byte-pair model and the encoding of words with it."""
+    """Vocabulary of a byte-pair model and the encoding of texts with it."""
 
     def __init__(self, path: str) -> None:
         model = sentencepiece_model_pb2.ModelProto()
@@ -49,108 +79,140 @@ class Pieces:
             model.ParseFromString(file.read())
         normal, trained = model.normalizer_spec, model.trainer_spec
         kinds = {kind: [i for i, p in enumerate(model.pieces) if p.type == kind] for kind in range(1, 7)}
-        self.text = [p.piece for p in model.pieces]
-        crossing = [p for p in self.text if MARK in p.lstrip(MARK)]
-        if trained.model_type != 2 or not trained.byte_fallback or normal.precompiled_charsmap or crossing or kinds[4] or kinds[5]:
+        text = [p.piece for p in model.pieces]
+        crossing = [p for p in text if MARK in p.lstrip(MARK)]
+        ids = {text[i]: i for i in kinds[1]}
+        if trained.model_type != 2 or not trained.byte_fallback or normal.precompiled_charsmap or crossing or kinds[4] or kinds[5] or MARK not in ids:
             raise ValueError("only byte-pair models with byte fallback, plain text and word-initial space marks are supported")
-        self.prefix, self.trim = normal.add_dummy_prefix, normal.remove_extra_whitespaces
-        if self.trim:
+        self.prefix = normal.add_dummy_prefix
+        if normal.remove_extra_whitespaces:
             raise ValueError("models that remove extra white space are not supported")
-        self.ids = {self.text[i]: i for i in kinds[1]}
-        self.bytes = {int(self.text[i][3:5], 16): i for i in kinds[6]}
-        self.values = {i: b for b, i in self.bytes.items()}
-        self._set_pairs({i: model.pieces[i].score for i in kinds[1]})
-        self.known: dict[str, tuple[str, int, str]] = {}
-
-    def _set_pairs(self, scores: dict[int, float]) -> None:
+        self.size = len(text)
+        values = {i: int(text[i][3:5], 16) for i in kinds[6]}
+        self.bytes = np.zeros(256, dtype=np.int64)
+        self.bytes[list(values.values())] = list(values)
+        # The piece of each character, or -1 - code point for one without a piece.
+        self.symbols = -1 - np.arange(0x110000)
+        for piece in ids:
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = ids[piece]
+        self.symbols[ord(" ")] = ids[MARK]
+        self.decoded = Spelling([bytes([values[i]]) if i in values else x.replace(MARK, " ").encode() for i, x in enumerate(text)])
+        self.digits = Spelling([b"%d," % i for i in range(len(text))])
+        self._set_pairs(ids, {i: model.pieces[i].score for i in kinds[1]})
+
+    def _set_pairs(self, ids: dict[str, int], scores: dict[int, float]) -> None:
         """Each pair of pieces that joins to a piece, the order of joining and which joins are safe in bulk."""
         order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         pairs = [
-            (self.ids[text[:cut]], self.ids[text[cut:]], piece, order[scores[piece]])
-            for text, piece in self.ids.items()
+            (ids[text[:cut]], ids[text[cut:]], piece, order[scores[piece]])
+            for text, piece in ids.items()
             for cut in range(1, len(text))
-            if text[:cut] in self.ids and text[cut:] in self.ids
+            if text[:cut] in ids and text[cut:] in ids
         ]
         table = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 4)
-        self.keys, self.joined, self.ranks = table[:, 0] * len(self.text) + table[:, 1], table[:, 2], table[:, 3]
-        best = np.full(len(self.text), _NONE)
-        np.minimum.at(best, table[:, 0], self.ranks)
-        np.minimum.at(best, table[:, 1], self.ranks)
+        self.keys, self.joined = table[:, 0] * self.size + table[:, 1], table[:, 2].copy()
+        # The last rank stands for row -1: no pair.
+        self.ranks = np.append(table[:, 3], _NONE)
+        best = np.full(self.size, _NONE)
+        np.minimum.at(best, table[:, 0], table[:, 3])
+        np.minimum.at(best, table[:, 1], table[:, 3])
         alone = np.bincount([order[s] for s in scores.values()], minlength=len(order)) == 1
-        self.bulk = (best[self.joined] > self.ranks) & alone[self.ranks]
-
-    def _pairs(self, symbols: np.ndarray) -> np.ndarray:
-        """Row of the pair table for each neighbouring pair of symbols, or -1."""
-        wanted = symbols[:-1] * len(self.text) + symbols[1:]
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where((self.keys[at] == wanted) & (symbols[:-1] >= 0) & (symbols[1:] >= 0), at, -1)
-
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """Symbols of each word after all merges: piece ids, or -1 - code point for an unknown character."""
-        lengths = np.array([len(x) for x in words], dtype=np.int64)
-        points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
-        kinds, place = np.unique(points, return_inverse=True)
-        symbols = np.array([self.ids.get(chr(c), -1 - int(c)) for c in kinds], dtype=np.int64)[place]
-        owner = np.repeat(np.arange(len(words)), lengths)
-        done: list[np.ndarray] = [np.zeros(0, dtype=np.int64)] * len(words)
+        self.bulk = (best[self.joined] > table[:, 3]) & alone[table[:, 3]]
+
+    def _pairs(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Row of the pair table for the symbols at these places and those after them in their word, or -1."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        left, right = symbols[at], symbols[after]
+        wanted = left * self.size + right
+        row = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where((self.keys[row] == wanted) & (left >= 0) & (right >= 0) & (owner[at] == owner[after]) & (at != after), row, -1)
+
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of many words after all merges, and how many each word has left."""
+        first = np.cumsum(lengths) - lengths
+        owner, place = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(symbols))
+        out, left = symbols.copy(), np.zeros(len(symbols), dtype=bool)
+        row = self._pairs(symbols, owner, place)
         while len(symbols):
-            row = np.append(self._pairs(symbols), -1)
-            row[:-1][owner[:-1] != owner[1:]] = -1
-            rank = np.where(row >= 0, self.ranks[row], _NONE)
+            rank = self.ranks[row]
             begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            sizes = np.diff(np.append(begins, len(symbols)))
-            least = np.minimum.reduceat(rank, begins)
-            best = (rank == np.repeat(least, sizes)) & (row >= 0)
+            least = np.repeat(np.minimum.reduceat(rank, begins), np.diff(np.append(begins, len(symbols))))
+            stays = least != _NONE
+            ended = place[~stays]
+            out[ended], left[ended] = symbols[~stays], True
             # Of overlapping places of one pair, as in a run of one letter, every second one merges.
-            at = np.flatnonzero(best)
-            run = np.flatnonzero(np.append(True, np.diff(at) != 1)) if len(at) else at
+            at = np.flatnonzero((rank == least) & stays)
+            if not len(at):
+                break
+            run = np.flatnonzero(np.append(True, np.diff(at) != 1))
             nth = np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))
-            leftmost = np.append(True, owner[at[1:]] != owner[at[:-1]]) if len(at) else np.zeros(0, dtype=bool)
+            leftmost = np.append(True, owner[at[1:]] != owner[at[:-1]])
             at = at[leftmost | (self.bulk[row[at]] & (nth % 2 == 0))]
             symbols[at] = self.joined[row[at]]
-            stays = np.ones(len(symbols), dtype=bool)
             stays[at + 1] = False
-            ended = np.repeat(least == _NONE, sizes)
-            for begin, size in zip(begins[least == _NONE], sizes[least == _NONE], strict=True):
-                done[owner[begin]] = symbols[begin : begin + size].copy()
-            symbols, owner = symbols[stays & ~ended], owner[stays & ~ended]
-        return done
-
-    def encode_words(self, words: list[str]) -> Iterator[tuple[str, int, str]]:
-        """Ids joined by commas, their number, and the decoded text of each word."""
-        begin = size = 0
-        for end, word in enumerate(words, 1):
-            size += len(word)
-            if size < MERGED_CHARS and end < len(words):
-                continue
-            for symbols in self.merge(words[begin:end]):
-                ids: list[int] = []
-                for symbol in symbols.tolist():
-                    ids += [symbol] if symbol >= 0 else [self.bytes[b] for b in chr(-1 - symbol).encode()]
-                yield ",".join(map(str, ids)), len(ids), self.decode(ids)
-            begin, size = end, 0
-
-    def decode(self, ids: list[int]) -> str:
-        """Text of the ids, with spaces for marks and the bytes of byte pieces as UTF-8."""
-        data = b"".join(bytes([self.values[i]]) if i in self.values else self.text[i].encode() for i in ids)
-        return data.decode("utf-8", "replace").replace(MARK, " ")
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[str, int, str]]:
-        """Ids joined by commas, their number, and the decoded text of each text."""
-        cut = [_WORD.findall((MARK if self.prefix and text else "") + text.replace(" ", MARK)) for text in texts]
-        new = list({word for words in cut for word in words} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = list({word for words in cut for word in words})
-        found = dict(zip(new, self.encode_words(new), strict=True))
-        self.known |= found
-        for words in cut:
-            parts = [self.known[word] for word in words]
-            decoded = "".join([p[2] for p in parts])
-            yield ",".join([p[0] for p in parts]), sum([p[1] for p in parts]), decoded[1:] if self.prefix else decoded
-        for word in found:
-            if len(word) > REMEMBERED_LENGTH:
-                del self.known[word]
+            at = np.cumsum(stays)[at] - 1
+            symbols, owner, place, row = symbols[stays], owner[stays], place[stays], row[stays]
+            # Only pairs with a merged symbol have changed.
+            changed = np.concatenate([at, at[at > 0] - 1])
+            row[changed] = self._pairs(symbols, owner, changed)
+        return out[left], np.add.reduceat(left.astype(np.int64), first)
+
+    def _spell_unknown(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put the pieces of its UTF-8 bytes for each character without a piece."""
+        unknown = symbols < 0
+        if not unknown.any():
+            return symbols, sizes
+        points = -1 - symbols[unknown]
+        width = np.ones(len(symbols), dtype=np.int64)
+        width[unknown] += (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
+        out = np.repeat(symbols, width)
+        coded = points.astype("<u4").tobytes().decode("utf-32-le").encode()
+        out[np.repeat(unknown, width)] = self.bytes[np.frombuffer(coded, dtype=np.uint8)]
+        return out, w.span_totals(width, _offsets(sizes))
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words that lie at these spans of bytes, and how many each has."""
+        ids, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        ends = np.cumsum(sizes)
+        begin = 0
+        while begin < len(starts):
+            end = max(begin + 1, int(np.searchsorted(ends, ends[begin] - sizes[begin] + MERGED_BYTES, side="right")))
+            own = data[_ranges(starts[begin:end], sizes[begin:end])]
+            points = np.frombuffer(own.tobytes().decode().encode("utf-32-le"), dtype="<u4")
+            lengths = w.span_totals((own & 0xC0) != 0x80, _offsets(sizes[begin:end]))
+            found = self._spell_unknown(*self.merge(self.symbols[points], lengths))
+            ids.append(found[0])
+            counts.append(found[1])
+            begin = end
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def encode(self, column: pa.Array) -> Iterator[tuple[int, Coded]]:
+        """Ids of the texts of a column, some texts at a time, each time with the row of the first one."""
+        texts = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), MARK, " ")
+        if self.prefix:
+            space, empty = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+            texts = pc.if_else(pc.equal(texts, empty), texts, pc.binary_join_element_wise(space, texts, empty))
+        for some in w.pieces(texts):
+            begins = some.data == ord(" ")
+            begins[1:] &= some.data[:-1] != ord(" ")
+            begins[some.offsets[:-1][some.offsets[:-1] < len(some.data)]] = True
+            starts = np.flatnonzero(begins)
+            ends = np.append(starts[1:], len(some.data))[: len(starts)]
+            _, first, word = np.unique(w.span_hashes(w.byte_sums(some), starts, ends), return_index=True, return_inverse=True)
+            ids, counts = self._encode_words(some.data, starts[first], (ends - starts)[first])
+            sizes = counts[word]
+            ids = ids[_ranges((np.cumsum(counts) - counts)[word], sizes)]
+            yield some.row, Coded(ids, _offsets(sizes)[np.searchsorted(starts, some.offsets)])
+
+    def decode(self, coded: Coded) -> pa.Array:
+        """Texts of the ids, with spaces for marks and without the space that encoding put first."""
+        data, offsets = self.decoded.write(coded)
+        if self.prefix:
+            filled = offsets[1:] > offsets[:-1]
+            data = np.delete(data, offsets[:-1][filled])
+            offsets = offsets - _offsets(filled)
+        return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
 
 
 @cache
@@ -162,33 +224,36 @@ def load(name: str) -> Pieces:
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Per text: its ids, and the text that decoding them gives."""
 
-    def shape(ids: str, n: int, text: str) -> tuple[np.ndarray, str]:
-        return np.fromstring(ids, dtype=np.int32, sep=",") if n else np.zeros(0, dtype=np.int32), text
+    def columns(model: Pieces, coded: Coded) -> list[pa.Array]:
+        ids = pa.ListArray.from_arrays(pa.array(coded.offsets, pa.int32()), pa.array(coded.ids, pa.int32()))
+        return [ids, model.decode(coded).cast(pa.string())]
 
-    return _encoded(docs, model_path, {"ids": pa.list_(pa.int32()), "decoded": pa.string()}, "ids array<int>, decoded string", shape)
+    return _encoded(docs, model_path, "ids array<int>, decoded string", columns)
 
 
 def encoding_digests(docs: DataFrame, model_path: str) -> DataFrame:
     """Per text: the number of ids, and digests of the ids and of the decoded text."""
 
-    def shape(ids: str, n: int, text: str) -> tuple[int, str, str]:
-        return n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+    def columns(model: Pieces, coded: Coded) -> list[pa.Array]:
+        digits, offsets = model.digits.write(coded)
+        # Each number ends with a comma, and the last one of a text has none.
+        ids = [hashlib.sha256(digits[a : max(a, b - 1)]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        texts = [hashlib.sha256(text.as_buffer()).hexdigest() for text in model.decode(coded)]
+        return [pa.array(np.diff(coded.offsets), pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())]
 
-    kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
-    return _encoded(docs, model_path, kinds, "n_tokens long, ids_sha256 string, decoded_sha256 string", shape)
+    return _encoded(docs, model_path, "n_tokens long, ids_sha256 string, decoded_sha256 string", columns)
 
 
-def _encoded(docs: DataFrame, model_path: str, kinds: dict[str, pa.DataType], schema: str, shape: Callable[[str, int, str], tuple]) -> DataFrame:
+def _encoded(docs: DataFrame, model_path: str, schema: str, columns: Callable[[Pieces, Coded], list[pa.Array]]) -> DataFrame:
     docs.sparkSession.sparkContext.addFile(model_path)
     name = model_path.rstrip("/").rpartition("/")[2]
+    names = ["doc_id", *(field.split()[0] for field in schema.split(", "))]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(name)
         for batch in batches:
-            for texts in w.pieces(batch.column("text")):
-                own = batch.slice(texts.row, len(texts))
-                found = [shape(*x) for x in model.encode([text or "" for text in own.column("text").to_pylist()])]
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*found, strict=True), kinds.values(), strict=True)]
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), *columns], names=["doc_id", *kinds])
+            for row, coded in model.encode(batch.column("text")):
+                own = batch.column("doc_id").slice(row, len(coded.offsets) - 1)
+                yield pa.RecordBatch.from_arrays([own, *columns(model, coded)], names=names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, f"doc_id long, {schema}")

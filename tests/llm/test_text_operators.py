@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -127,9 +128,14 @@ def test_encoding_equals_the_library(spark, docs, rows):
     model, ours = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Pieces(path)
     pick = random.Random(1)
     texts = [t or "" for _, t in rows] + ["".join(pick.choice(" ab e\nth1=▁é") for _ in range(99)) for _ in range(300)]
-    for text, (ids, n, decoded) in zip(texts, ours.encode(texts), strict=True):
+    found = [
+        (coded.ids[a:b].tolist(), text)
+        for _, coded in ours.encode(pa.array(texts))
+        for a, b, text in zip(coded.offsets[:-1], coded.offsets[1:], ours.decode(coded).to_pylist(), strict=True)
+    ]
+    for text, (ids, decoded) in zip(texts, found, strict=True):
         expected = model.encode(text)
-        assert (ids, n, decoded) == (",".join(map(str, expected)), len(expected), model.decode(expected))
+        assert (ids, decoded) == (expected, model.decode(expected))
     assert {r["doc_id"]: r["ids"] for r in pieces.encode(docs, path).collect()} == {i: model.encode(t or "") for i, t in rows}
 
 
