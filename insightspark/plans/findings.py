@@ -70,7 +70,7 @@ def analysis_findings(spark: SparkSession, folder: str, ins: DashboardInputs | N
         F.format_string("%s correlation (r = %.2f) between %s and %s.", "strength", "r", "column_1", "column_2"),
         ["column_1", "column_2", "r", "strength", "direction", "rank"],
     )
-    seasonal = sz.seasonal_findings(sz.seasonal_decompose(sz.daily_resample(ins.series))).where(F.col("reported"))
+    seasonal = sz.seasonal_findings(sz.daily_spans(ins.series)).where(F.col("reported"))
     s = _finding(
         seasonal,
         "seasonality",

@@ -100,7 +100,7 @@ def seasonal_decompose(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seasonal_findings(spark: SparkSession, folder: str) -> DataFrame:
-    return sz.seasonal_findings(sz.seasonal_decompose(sz.daily_resample(load_series(spark, folder))))
+    return sz.seasonal_findings(sz.daily_spans(load_series(spark, folder)))
 
 
 def change_point_scores(spark: SparkSession, folder: str) -> DataFrame:

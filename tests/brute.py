@@ -151,6 +151,16 @@ def seasonal_decompose(grid: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
+def seasonal_findings(parts: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    for (d, m), g in parts.groupby(["dataset_id", "metric"]):
+        g = g.sort_values("k")
+        s, resid = g["seasonal"].to_numpy(), g["resid"].dropna().to_numpy()
+        strength = 0.0 if g["value"].nunique() == 1 else s.var() / (s.var() + resid.var())
+        rows.append((d, m, int(g["period"].iloc[0]), strength, s.max() - s.min(), min(1.2 * strength, 0.95)))
+    return pd.DataFrame(rows, columns=["dataset_id", "metric", "period", "strength", "amplitude", "confidence"])
+
+
 def change_point_scores(series: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for (d, m), g in series[series["n"] >= 10].groupby(["dataset_id", "metric"]):

@@ -48,6 +48,13 @@ def test_daily_resample_and_decomposition(spark, case):
     ok = parts["trend"].notna()
     total = parts.loc[ok, "trend"] + parts.loc[ok, "seasonal"] + parts.loc[ok, "resid"]
     assert (total - parts.loc[ok, "value"]).abs().max() < 1e-6
+    found = series.seasonal_findings(spark, path).toPandas()
+    findings = brute.seasonal_findings(want)
+    assert mismatches(found[findings.columns], findings, ["dataset_id", "metric"]) == []
+    # The peak is the first day with the largest seasonal value, give or take rounding.
+    top = found.merge(want, left_on=["dataset_id", "metric", "peak_ts"], right_on=["dataset_id", "metric", "grid_ts"])
+    highest = top.merge(want.groupby(["dataset_id", "metric"])["seasonal"].max().rename("most").reset_index())
+    assert len(highest) == len(found) and (highest["most"] - highest["seasonal"]).max() < 1e-6
 
 
 def test_change_points(spark, case):

@@ -56,8 +56,8 @@ def test_clip_keeps_ten_keys_and_rows(spark):
 
 def test_constant_series_has_no_season(spark):
     start = dt.datetime(2024, 1, 1)
-    grid = spark.createDataFrame([("d", "m", k, start + dt.timedelta(days=k), 0.1) for k in range(60)], "dataset_id string, metric string, k long, grid_ts timestamp, value double")
-    found = seasonal.seasonal_findings(seasonal.seasonal_decompose(grid)).first()
+    points = spark.createDataFrame([("d", "m", 60, start + dt.timedelta(days=k), 0.1) for k in range(60)], "dataset_id string, metric string, n long, ts timestamp, value double")
+    found = seasonal.seasonal_findings(seasonal.daily_spans(points)).first()
     assert (found["strength"], found["amplitude"], found["peak_ts"]) == (0.0, 0.0, start)
 
 
