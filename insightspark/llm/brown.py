@@ -1,12 +1,14 @@
 """Language-model scores with Brown word classes.
 
-Exchange clustering moves frequent words between classes as long as the classes of
-neighbouring words predict each other better.  A token's probability is that of its class
-after the class before it, times that of the word within its class.  Words too rare to be
-clustered share one class, where words never seen have the share that words seen once hint at.
+Exchange clustering moves the most frequent words between classes as long as the classes of
+neighbouring words predict each other better.  Every other training word then gets the class
+whose words have the most likely neighbours, from counts of the classes before and after it.
+A token's probability is that of its class after the class before it, times that of the word
+within its class.  Words never seen are a class of their own, which takes its neighbours from
+words seen once.
 
 Counts are taken over all training texts by Spark.  Only the most frequent words, a bounded
-number, are broadcast; the counts of all others meet the texts' words in a join.
+number, are broadcast; the counts and classes of all others meet the texts' words in joins.
 
 Texts are lower-cased, split at white space and closed by an end token.  A null or empty text
 has only that token.  Rows without an id are scored, but never learned from.
@@ -19,35 +21,46 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightspark.llm import fragments as fr
 from insightspark.llm import words as w
 
 CLASSES = 24
-#: Words that are clustered at most; their pair counts make a table of this size squared.
+#: Words that exchange clustering moves; their pair counts make a table of this size squared.
 CLUSTERED_WORDS = 1_000
-#: Words whose counts are broadcast at most.
+#: Words whose counts and classes are broadcast at most.
 FREQUENT_WORDS = 100_000
 #: Times that the clustering goes over all words at most.
 SWEEPS = 6
 
 _END = np.uint64(0x5DEECE66D1234567)
+#: Besides the clustered classes: that of the end token, and that of words without a class.
+_LAST, _NEW = CLASSES, CLASSES + 1
+_SIZE = CLASSES + 2
+#: A word's kind is twice its class, plus one if it was seen once.
+_KINDS = 2 * _SIZE
 
 
 @dataclass
-class Model:
-    """Counts of frequent words, classes of the clustered ones, and class transitions."""
+class Words:
+    """Counts and kinds of the frequent words, in the order of their hashes."""
 
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    transitions: np.ndarray
+    kinds: np.ndarray
+
+
+@dataclass
+class Model:
+    """Frequent words, log10 chances of each class after each other one, and tokens per class."""
+
+    frequent: Words
+    follows: np.ndarray
+    per_class: np.ndarray
     tokens: int
     types: int
-    rare_tokens: int
-    unseen: float
 
 
 def _tokens(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -147,75 +160,168 @@ def exchange(pairs: np.ndarray, order: np.ndarray, classes: int, sweeps: int) ->
     return own
 
 
-def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model, and the stored counts of every word."""
-    counts = fr.store(_token_counts(docs), "words")
-    total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.count_if(F.col("n") == 1).alias("once")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    words, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    by_count = np.lexsort((words, -n))[:CLUSTERED_WORDS]
-    clustered = np.sort(words[by_count])
-    pairs = _pair_counts(docs, clustered)
-    end = int(_places(clustered, np.array([_END]))[0])
+def _core(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent words, their classes and that of all others, and how often classes follow each other."""
+    top = _token_counts(docs).orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).toArrow()
+    words = np.unique(np.append(top.column("word").to_numpy().view(np.uint64), _END))
+    pairs = _pair_counts(docs, words)
+    end = int(_places(words, np.array([_END]))[0])
     frequent = np.argsort(-pairs[:-1].sum(axis=1), kind="stable")
     own = exchange(pairs, frequent[frequent != end], CLASSES, SWEEPS)
-    # The end token is a class of its own; so is what is left of the words.
-    rare = CLASSES + 1
-    own[-1] = rare
-    if end < len(clustered):
-        own[end] = CLASSES
-    member = np.eye(rare + 1)[own]
+    own[end], own[-1] = _LAST, _NEW
+    member = np.eye(_SIZE)[own]
+    return words, own, member.T @ pairs @ member
+
+
+def _word_kinds(docs: DataFrame) -> DataFrame:
+    """Count and kind of every word."""
+    core, classes, table = _core(docs)
+
+    def read(texts: w.Texts, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        tokens, offsets = _tokens(texts)
+        own = classes[_places(core, tokens)]
+        before, after = np.append(_LAST, own[:-1]), np.append(own[1:], _LAST)
+        before[offsets[:-1]] = after[offsets[1:] - 1] = _LAST
+        return tokens, before, after
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, before, after in fr.blocks(batches, read):
+            words, at = np.unique(tokens, return_inverse=True)
+            found, n = np.unique(np.concatenate([at * _KINDS + before, at * _KINDS + _SIZE + after]), return_counts=True)
+            columns = [pa.array(words[found // _KINDS].view(np.int64)), pa.array(found % _KINDS, pa.int32()), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "side", "n"])
+
+    # Chances of a class before and after the words of each class; whole numbers add up alike in any order.
+    table = table + 0.1
+    chances = np.concatenate([table / table.sum(axis=0), (table / table.sum(axis=1, keepdims=True)).T])[:, :CLASSES]
+    chances = np.round(np.log(chances) * (1 << 20)).astype(np.int64)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            near, words = batch.column("near"), batch.column("word").to_numpy()
+            starts = near.offsets.to_numpy()[:-1] - near.offsets[0].as_py()
+            side, n = (near.flatten().field(name).to_numpy() for name in ("side", "n"))
+            best = np.add.reduceat(n[:, None] * chances[side], starts).argmax(axis=1)
+            place = _places(core, words.view(np.uint64))
+            own = np.where(place < len(core), classes[place], best)
+            total = np.add.reduceat(np.where(side < _SIZE, n, 0), starts)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(total), pa.array(2 * own + (total == 1), pa.int32())], names=["word", "n", "kind"])
+
+    sides = docs.mapInArrow(neighbours, "word long, side int, n long").groupBy("word", "side").agg(F.sum("n").alias("n"))
+    return sides.groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("near")).mapInArrow(choose, "word long, n long, kind int")
+
+
+def _neighbour_kinds(frequent: Words, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of each token among the frequent words, its kind and the kind before it; -1 is left to a join."""
+    place = _places(frequent.words, tokens)
+    own = np.append(frequent.kinds, -1)[place]
+    before = np.append(2 * _LAST, own[:-1])
+    before[offsets[:-1]] = 2 * _LAST
+    return place, own, before
+
+
+def _open_keys(tokens: np.ndarray, own: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens that need a join for their own kind or the one before, and the two words to join by.
+
+    Where a kind is known, the key is spread, so that a frequent word's rows don't meet in one task.
+    """
+    at = np.flatnonzero((own < 0) | (before < 0))
+    first, second = tokens[at - 1], tokens[at]
+    return at, np.where(before[at] < 0, first, w.mix(second)), np.where(own[at] < 0, second, w.mix(first))
+
+
+def _with_kinds(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Settles the kinds that were left open, and adds the count of words whose own kind was."""
+    first = table.select(F.col("word").alias("first"), F.col("kind").alias("first_kind"))
+    second = table.select(F.col("word").alias("second"), F.col("kind").alias("second_kind"), F.col("n").alias("seen"))
+
+    def settled(known: str, found: str) -> Column:
+        return F.when(F.col(known) >= 0, F.col(known)).otherwise(F.coalesce(found, F.lit(2 * _NEW)))
+
+    joined = pairs.join(first, "first", "left").join(second, "second", "left")
+    kinds = {"before": settled("before", "first_kind"), "own": settled("own", "second_kind"), "seen": F.when(F.col("own") < 0, F.col("seen"))}
+    return joined.withColumns(kinds)
+
+
+def _kind_pairs(docs: DataFrame, frequent: Words, table: DataFrame) -> np.ndarray:
+    """How often a word of each kind follows one of each other kind."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, names = np.zeros(_KINDS * _KINDS, dtype=np.int64), ["first", "second", "before", "own", "n"]
+        for batch in batches:
+            for texts in w.pieces(batch.column("text")):
+                tokens, offsets = _tokens(texts)
+                _, own, before = _neighbour_kinds(shared.value, tokens, offsets)
+                at, first, second = _open_keys(tokens, own, before)
+                closed = (own >= 0) & (before >= 0)
+                total += np.bincount(before[closed] * _KINDS + own[closed], minlength=len(total))
+                columns = [pa.array(x.view(np.int64)) for x in (first, second)] + [pa.array(x[at], pa.int32()) for x in (before, own)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.ones(len(at), dtype=np.int64))], names=names)
+        at = np.flatnonzero(total)
+        spread = pa.array(w.mix(at.astype(np.uint64)).view(np.int64))
+        yield pa.RecordBatch.from_arrays([spread, spread, pa.array(at // _KINDS, pa.int32()), pa.array(at % _KINDS, pa.int32()), pa.array(total[at])], names=names)
+
+    pairs = _with_kinds(docs.mapInArrow(rows, "first long, second long, before int, own int, n long"), table)
+    found = pairs.groupBy("before", "own").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((_KINDS, _KINDS), dtype=np.int64)
+    counts[found.column("before").to_numpy(), found.column("own").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """The model, and the stored count and kind of every word."""
+    table = fr.store(_word_kinds(docs), "words")
+    total = table.agg(F.sum("n").alias("n"), F.count("*").alias("types")).first()
+    top = table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    words = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
-    words, n = words[order], n[order]
-    place = _places(clustered, words)
-    rare_tokens = int((total["n"] or 0) - n[place < len(clustered)].sum())
-    model = Model(words, n, own[place], member.T @ pairs @ member, total["n"] or 0, total["types"], rare_tokens, (total["once"] + 0.5) / (rare_tokens + total["once"] + 1))
-    return model, counts
+    frequent = Words(words[order], *(top.column(name).to_numpy()[order] for name in ("n", "kind")))
+    pairs = _kind_pairs(docs, frequent, table).reshape(_SIZE, 2, _SIZE, 2)
+    follows = pairs.sum(axis=(1, 3)) + 0.1
+    # Words never seen stand where words seen once do.
+    follows[:, _NEW] += pairs[..., 1].sum(axis=(1, 2))
+    follows[_NEW] += pairs[:, 1].sum(axis=(0, 2))
+    follows[_NEW, _NEW] = pairs[:, 1, :, 1].sum() + 0.1
+    follows = np.log10(follows / follows.sum(axis=1, keepdims=True))
+    return Model(frequent, follows, pairs.sum(axis=(0, 1, 3)), total["n"] or 0, total["types"]), table
 
 
 def _text_parts(docs: DataFrame, model: Model) -> DataFrame:
-    """Per text a row with what the broadcast words settle, and one for each word beyond them."""
+    """Per text a row with what the broadcast words settle, and one for each token that needs a word beyond them."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, rare = shared.value, CLASSES + 1
-        follows = m.transitions + 0.1
-        follows = np.log10(follows / follows.sum(axis=1, keepdims=True))
-        per_class = np.bincount(m.classes, m.counts, minlength=rare + 1)
-        per_class[rare] = m.rare_tokens / (1 - m.unseen)
-        within = np.append(np.log10(m.counts / per_class[m.classes]), 0.0)
-        base = np.append(np.log10((m.counts + 0.5) / (m.tokens + 0.5 * (m.types + 1))), 0.0)
-        classes = np.append(m.classes, rare)
+        m = shared.value
+        within = np.append(np.log10(m.frequent.counts / m.per_class[m.frequent.kinds // 2]), 0.0)
+        base = np.append(np.log10((m.frequent.counts + 0.5) / (m.tokens + 0.5 * (m.types + 1))), 0.0)
         for batch in batches:
             for texts in w.pieces(batch.column("text")):
                 tokens, offsets = _tokens(texts)
-                place = _places(m.words, tokens)
-                own = classes[place]
-                before = np.append(CLASSES, own[:-1])
-                before[offsets[:-1]] = CLASSES
-                sums = [w.span_totals(x, offsets) for x in (base[place], follows[before, own] + within[place])]
-                known = w.span_totals(place < len(m.words), offsets)
+                place, own, before = _neighbour_kinds(m.frequent, tokens, offsets)
+                at, first, second = _open_keys(tokens, own, before)
+                after = m.follows[before // 2, own // 2]
+                after[at] = 0.0
+                sums = [w.span_totals(x, offsets) for x in (base[place], after + within[place])]
+                known = w.span_totals(own >= 0, offsets)
                 ids = batch.column("row").slice(texts.row, len(texts))
-                text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-                open_at = np.flatnonzero(place == len(m.words))
-                order = open_at[np.lexsort((tokens[open_at], text[open_at]))]
-                new = np.ones(len(order), dtype=bool)
-                new[1:] = (text[order[1:]] != text[order[:-1]]) | (tokens[order[1:]] != tokens[order[:-1]])
-                first = np.flatnonzero(new)
-                times, order = np.diff(np.append(first, len(order))), order[first]
-                # Rows of whole texts meet no count; spread keys keep them from meeting in one task.
-                spread, zero = w.mix(np.arange(texts.row, texts.row + len(texts), dtype=np.uint64)), np.zeros(len(order))
+                text = np.repeat(np.arange(len(texts)), np.diff(offsets))[at]
+                # Rows of whole texts meet no word; spread keys keep them from meeting in one task.
+                spread, whole, zero = w.mix(np.arange(texts.row, texts.row + len(texts), dtype=np.uint64)), np.zeros(len(texts), dtype=np.int64), np.zeros(len(at))
                 columns = [
-                    pa.concat_arrays([ids, ids.take(pa.array(text[order]))]),
-                    pa.array(np.repeat([False, True], [len(texts), len(order)])),
-                    pa.array(np.concatenate([spread, tokens[order]]).view(np.int64)),
-                    pa.array(np.concatenate([np.diff(offsets), times])),
-                    pa.array(np.concatenate([known, np.zeros(len(order), dtype=np.int64)])),
+                    pa.concat_arrays([ids, ids.take(pa.array(text))]),
+                    pa.array(np.repeat([True, False], [len(texts), len(at)])),
+                    *[pa.array(np.concatenate([spread, x]).view(np.int64)) for x in (first, second)],
+                    *[pa.array(np.concatenate([whole, x[at]]), pa.int32()) for x in (before, own)],
+                    *[pa.array(np.concatenate([x, np.zeros(len(at), dtype=np.int64)])) for x in (np.diff(offsets), known)],
                     *[pa.array(np.concatenate([x, zero])) for x in sums],
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "open", "word", "n", "known", "base", "score"])
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "whole", "first", "second", "before", "own", "n", "known", "base", "score"])
 
-    return docs.select("row", "text").mapInArrow(rows, "row long, open boolean, word long, n long, known long, base double, score double")
+    kinds = "row long, whole boolean, first long, second long, before int, own int, n long, known long, base double, score double"
+    return docs.select("row", "text").mapInArrow(rows, kinds).withColumn("open", F.col("own") < 0)
 
 
 def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -225,21 +331,19 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     that repeat an id are scored together, as are rows without one.
     """
     training = training.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    model, counts = learn(training)
-    parts = _text_parts(docs.select(F.col("doc_id").cast("long").alias("row"), "text"), model)
-    rare_counts = counts.select("word", F.col("n").alias("seen"))
-    seen = F.col("seen")
+    model, table = learn(training)
+    parts = _with_kinds(_text_parts(docs.select(F.col("doc_id").cast("long").alias("row"), "text"), model), table)
+    seen, own, before = F.col("seen"), F.floor(F.col("own") / 2).cast("int"), F.floor(F.col("before") / 2).cast("int")
     rest = F.log10((F.coalesce(seen, F.lit(0)) + 0.5) / F.lit(model.tokens + 0.5 * (model.types + 1)))
-    chance = F.coalesce(F.log10(seen * F.lit((1 - model.unseen) / max(model.rare_tokens, 1))), F.log10(F.lit(model.unseen)))
-    by_word = parts.join(rare_counts, "word", "left")
-    open_word = F.col("open")
+    follows, per_class = F.lit(model.follows.ravel().tolist()), F.lit(model.per_class.tolist())
+    chance = F.get(follows, before * _SIZE + own) + F.coalesce(F.log10(seen / F.get(per_class, own)), F.lit(0.0))
     return (
-        by_word.groupBy(F.col("row").alias("doc_id"))
+        parts.groupBy(F.col("row").alias("doc_id"))
         .agg(
-            F.sum(F.when(~open_word, F.col("n"))).alias("n_tokens"),
-            F.sum(F.when(open_word, F.when(seen > 0, F.col("n")).otherwise(0)).otherwise(F.col("known"))).alias("n_known"),
-            F.sum(F.when(open_word, F.col("n") * rest).otherwise(F.col("base"))).alias("base_score"),
-            F.sum(F.when(open_word, F.col("n") * chance).otherwise(F.col("score"))).alias("score"),
+            F.sum("n").alias("n_tokens"),
+            F.sum(F.when(seen > 0, 1).otherwise(F.col("known"))).alias("n_known"),
+            F.sum(F.when(F.col("open"), rest).otherwise(F.col("base"))).alias("base_score"),
+            F.sum(F.when(F.col("whole"), F.col("score")).otherwise(chance)).alias("score"),
         )
         .withColumn("train_tokens", F.lit(model.tokens).cast("long"))
     )

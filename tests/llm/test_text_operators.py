@@ -167,6 +167,18 @@ def test_word_classes_beat_single_words(spark):
     assert {r["doc_id"]: r["n_tokens"] for r in found}[60] == 1
 
 
+def test_rare_words_have_classes(spark):
+    pick = random.Random(8)
+    texts = [" ".join(f"l{pick.randrange(600)} r{pick.randrange(600)}" for _ in range(40)) for _ in range(600)]
+    # Both kinds of rare words are seen equally often, but only those with r stand after a word with l.
+    texts += [f"l{pick.randrange(600)} rare_r{i} rare_l{i} r{pick.randrange(600)}" for i in range(50) for _ in range(3)]
+    fits, odd = (" ".join(f"l{i} rare_{side}{i}" for i in range(50)) for side in "rl")
+    docs = spark.createDataFrame(list(enumerate([fits, odd, *texts])), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in brown.text_scores(docs.where("doc_id < 2"), docs.where("doc_id >= 2")).collect()}
+    assert found[0]["base_score"] == pytest.approx(found[1]["base_score"])
+    assert found[0]["score"] > found[1]["score"] + 10
+
+
 def test_toxicity(spark):
     pick = random.Random(6)
     plain = words(500, 7)
