@@ -25,8 +25,6 @@ from insightspark.llm import words as w
 #: Kinds with a known form, in the order in which their spans are listed.
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "identifier"
-#: Patterns that the graph holds at most, those before most seeds first.
-PATTERNS = 5_000
 #: A pattern needs this many different seeds, this score, and this share of identifiers after it.
 MIN_SEEDS = 5
 MIN_SCORE = 0.8
@@ -108,42 +106,40 @@ def instances(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "cue string, value string, seed boolean").withColumn("value", F.xxhash64("value"))
 
 
-def _cue_uses(docs: DataFrame, cues: list[str]) -> DataFrame:
-    """How often each cue stands in the texts, whatever follows."""
-    known = _hashes(cues)
+def _word_uses(docs: DataFrame) -> DataFrame:
+    """How often each word stands in the texts, whatever follows."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(cues) + 1, dtype=np.int64)
-        order = np.argsort(known)
-        for batch in batches:
-            for texts in w.pieces(batch.column("text")):
-                words = w.split_words(w.Texts(w.FOLD[texts.data], texts.offsets, texts.row)).hashes
-                at = np.minimum(np.searchsorted(known[order], words), len(known) - 1)
-                total += np.bincount(np.where(known[order][at] == words, order[at], len(cues)), minlength=len(cues) + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(cues), pa.array(total[:-1])], names=["cue", "uses"])
+        for (words,) in fr.blocks(batches, lambda texts, ids: (w.split_words(w.Texts(w.FOLD[texts.data], texts.offsets, texts.row)).hashes,)):
+            found, uses = np.unique(words, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(uses)], names=["word", "uses"])
+
+    return docs.mapInArrow(rows, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+
 
-    return docs.select("text").mapInArrow(rows, "cue string, uses long").groupBy("cue").agg(F.sum("uses").alias("uses"))
+def _with_words(cues: DataFrame) -> DataFrame:
+    """Cues and their counts, with the hash by which their uses are counted."""
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [w.split_words(texts).hashes for texts in w.pieces(batch.column("cue"))]
+            if hashes:
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(hashes).view(np.int64))], names=["cue", "n", "word"])
 
-def _hashes(cues: list[str]) -> np.ndarray:
-    return np.concatenate([w.split_words(texts).hashes for texts in w.pieces(pa.array(cues))])
+    return cues.select("cue", "n").mapInArrow(rows, "cue string, n long, word long")
 
 
 def trusted_cues(docs: DataFrame) -> list[str]:
     """Words that stand before personal data and little else."""
     edges = fr.store(instances(docs).groupBy("cue", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n")), "instances")
     often = edges.groupBy("cue").agg(F.count_if("seed").alias("seeds"), F.sum("n").alias("n")).where(F.col("seeds") >= MIN_SEEDS)
-    often = often.orderBy(F.desc("seeds"), "cue").limit(PATTERNS)
-    cues = [r["cue"] for r in often.select("cue").collect()]
-    if not cues:
-        return []
-    share = F.least(F.lit(1.0), F.col("n") / F.greatest("uses", "n"))
-    shares = fr.store(often.join(_cue_uses(docs, cues), "cue").select("cue", share.alias("share")).where(F.col("share") >= MIN_SHARE), "cues")
-    graph, score = edges.join(F.broadcast(shares), "cue"), shares.select("cue", F.lit(0.0).alias("score"))
+    share = F.col("n") / F.greatest("uses", "n")
+    cues = fr.store(_with_words(often).join(_word_uses(docs), "word").where(share >= MIN_SHARE).select("cue"), "cues")
+    graph, score = edges.join(cues, "cue"), cues.select("cue", F.lit(0.0).alias("score"))
     for _ in range(ROUNDS):
         # A seed is sure; another value is doubted only as far as all words before it are.
         doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-6), 1 - F.col("score")))))
-        values = graph.join(F.broadcast(score), "cue").groupBy("value").agg(F.when(F.max("seed"), 1.0).otherwise(1 - doubt).alias("trust"))
+        values = graph.join(score, "cue").groupBy("value").agg(F.when(F.max("seed"), 1.0).otherwise(1 - doubt).alias("trust"))
         score = fr.store(graph.join(values, "value").groupBy("cue").agg(F.avg("trust").alias("score")), "scores")
     return sorted(r["cue"] for r in score.where(F.col("score") >= MIN_SCORE).select("cue").collect())
 

@@ -152,6 +152,14 @@ def test_found_identifiers(spark):
     assert found.where("spans like 'identifier%'").count() == 50
 
 
+def test_rare_cues_among_many(spark):
+    # Made-up addresses after 5,100 other words, each of them before more addresses than the rare cue.
+    texts = [" ".join(f"word{i} a{i}.{k}@example.org" for k in range(6)) for i in range(5100)]
+    texts += [f"passportno b{k}@example.org" for k in range(5)] + ["passportno X1234567Q"]
+    found = private.find_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.where("doc_id = 5105").first()["spans"] == "identifier:11:20"
+
+
 def test_main_text():
     page = "<nav><a>Menu</a></nav><div class='cookie notice'>We use, cookies.</div><article><h1>A &amp; B</h1><p>First,  long\nsentence.<p>Second one.</article><footer>end.</footer>"
     assert pages.main_text(page) == "A & B\nFirst, long sentence.\nSecond one."
