@@ -3,8 +3,12 @@
 A page is read as blocks of text, each with the path of block tags from the root to it.
 Paths whose blocks hold long, punctuated text are content; menus and captions have short
 blocks without sentences.  Each path's text length and punctuation per block are smoothed
-over neighbouring blocks and fused to one score.  The best path names the container of the
-main text, and blocks inside it or on another path with a high score are kept.
+over neighbouring blocks and fused to one score.  Ids are no part of a path, so sections
+that differ by id alone are scored together.
+
+The container of the main text is the article or main element on the best path.  On pages
+without one it is the lowest element that holds nearly all punctuated text.  Blocks inside the
+container or on a path with a high score are kept, as are headings right above these.
 
 Parts that are marked as navigation, advertising, forms, comments and the like never count.
 A null or empty page has an empty text.
@@ -36,22 +40,27 @@ SIDE_PART = re.compile(
 PUNCTUATION = re.compile(r"[.,;:!?。，！？…]")
 #: A path whose score reaches this part of the best one is content as well.
 CONTENT_SHARE = 0.5
+#: Share of a page's punctuated text that its container holds at least, if no element is marked as such.
+CONTAINER_SHARE = 0.9
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class _Blocks(HTMLParser):
-    """Blocks of text with their tag paths, in page order."""
+    """Blocks of text with their tag paths and the numbers of the elements on these, in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[tuple[str, bool, int]] = []
+        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
+        self.elements = 0
         self.held: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.held).split())
         self.held = []
         if text:
-            self.blocks.append((tuple(tag for tag, _ in self.open if tag.partition(".")[0] not in INLINE), text))
+            above = [(tag, number) for tag, _, number in self.open if tag.partition(".")[0] not in INLINE]
+            self.blocks.append((tuple(tag for tag, _ in above), tuple(number for _, number in above), text))
 
     def skipping(self) -> bool:
         return bool(self.open) and self.open[-1][1]
@@ -67,10 +76,12 @@ class _Blocks(HTMLParser):
             self._close({"p"}, LISTS)
             self._close(CLOSES_ITSELF.get(tag, set()), LISTS)
         named = " ".join(value for name, value in attrs if name in {"class", "id", "role"} and value)
-        inside = {name.partition(".")[0] for name, _ in self.open}
+        kind = " ".join(value for name, value in attrs if name in {"class", "role"} and value)
+        inside = {name.partition(".")[0] for name, _, _ in self.open}
         header = tag == "header" and not inside & {"article", "main"}
         side = tag not in {"html", "body", "article", "main"} and bool(SIDE_PART.search(named))
-        self.open.append((f"{tag}.{named}" if named else tag, self.skipping() or tag in SKIPPED or header or side))
+        self.elements += 1
+        self.open.append((f"{tag}.{kind}" if kind else tag, self.skipping() or tag in SKIPPED or header or side, self.elements))
 
     def _close(self, tags: set[str], until: frozenset[str]) -> None:
         for place in range(len(self.open) - 1, -1, -1):
@@ -91,8 +102,8 @@ class _Blocks(HTMLParser):
             self.held.append(data)
 
 
-def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks of text that may be main text, with their tag paths."""
+def blocks_of(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """Blocks of text that may be main text, with their tag paths and elements."""
     reader = _Blocks()
     reader.feed(page)
     reader.close()
@@ -100,14 +111,29 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
     return reader.blocks
 
 
+def _container(elements: list[tuple[int, ...]], weights: list[int]) -> set[int]:
+    """Blocks in the lowest element that holds nearly all of the weight."""
+    inside, depth, least = list(range(len(elements))), 0, CONTAINER_SHARE * sum(weights)
+    while True:
+        held: dict[int, int] = defaultdict(int)
+        for at in inside:
+            if len(elements[at]) > depth + 1:
+                held[elements[at][depth]] += weights[at]
+        child = max(held, key=held.__getitem__, default=None)
+        if child is None or held[child] < least:
+            return set(inside)
+        inside = [at for at in inside if len(elements[at]) > depth and elements[at][depth] == child]
+        depth += 1
+
+
 def main_text(page: str) -> str:
     """The main text of a page, one line per block."""
     blocks = blocks_of(page)
     lengths: dict[tuple[str, ...], list[float]] = defaultdict(list)
     marks: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    size = [len(text) for _, text in blocks]
-    dots = [len(PUNCTUATION.findall(text)) for _, text in blocks]
-    for at, (path, _) in enumerate(blocks):
+    size = [len(text) for _, _, text in blocks]
+    dots = [len(PUNCTUATION.findall(text)) for _, _, text in blocks]
+    for at, (path, _, _) in enumerate(blocks):
         near = range(max(at - 1, 0), min(at + 2, len(blocks)))
         lengths[path].append((size[at] + sum(size[i] for i in near) / len(near)) / 2)
         marks[path].append((dots[at] + sum(dots[i] for i in near) / len(near)) / 2)
@@ -116,13 +142,19 @@ def main_text(page: str) -> str:
         return ""
     total = {path: score[path] * len(lengths[path]) for path in score}
     best = max(total, key=total.__getitem__)
-    container = best[:-1]
+    floor = CONTENT_SHARE * score[best]
     for at, name in enumerate(best):
         if name.partition(".")[0] in {"article", "main"}:
             container = best[: at + 1]
-            break
-    floor = CONTENT_SHARE * score[best]
-    return "\n".join(text for path, text in blocks if path[: len(container)] == container or score[path] >= floor)
+            return "\n".join(text for path, _, text in blocks if path[: len(container)] == container or score[path] >= floor)
+    punctuated = [n if marked else 0 for n, marked in zip(size, dots, strict=True)]
+    kept = _container([elements for _, elements, _ in blocks], punctuated if any(punctuated) else size)
+    kept |= {at for at, (path, _, _) in enumerate(blocks) if score[path] >= floor}
+    for at in range(len(blocks) - 2, -1, -1):
+        path, elements, _ = blocks[at]
+        if at + 1 in kept and path and path[-1].partition(".")[0] in HEADINGS and blocks[at + 1][1][: len(elements) - 1] == elements[:-1]:
+            kept.add(at)
+    return "\n".join(blocks[at][2] for at in sorted(kept))
 
 
 def extract(pages: DataFrame) -> DataFrame:

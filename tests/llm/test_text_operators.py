@@ -166,6 +166,13 @@ def test_main_text():
     assert pages.main_text("") == ""
 
 
+@pytest.mark.parametrize("short", [1, 5])
+def test_main_text_in_sections_with_ids(short):
+    long, brief = "Some words of a sentence, and more of them. " * 10, "A short section, with its own heading. " * short
+    page = f"<body><div class=top><a>Home</a> <a>Shop</a></div><div class=text><div id=s1><h2>One</h2><p>{long}</div><div id=s2><h2>Two</h2><p>{brief}</div></div></body>"
+    assert pages.main_text(page) == f"One\n{long.strip()}\nTwo\n{brief.strip()}"
+
+
 def test_word_classes_beat_single_words(spark):
     pick = random.Random(5)
     texts = [(i, " ".join(pick.choice(["a", "b"]) + " " + pick.choice(["x", "y"]) for _ in range(30))) for i in range(60)]
