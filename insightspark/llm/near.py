@@ -5,8 +5,8 @@ a shingle with another one.  Summed per document, these counts leave only docume
 share enough to have a partner.  Documents with equal sets become one.
 
 The rest are joined by the global order of shingles, rarest first: two sets that overlap
-enough share a shingle among their first ones.  The order is again cut into fragments, each
-pair's overlap is counted in each fragment, and the partial counts are summed.
+enough share a shingle among their first ones.  Such a pair's overlap is counted over both
+whole sets, which are cut into parts by hash so that each count compares short arrays.
 
 A large group of near copies has a number of pairs that grows with its square.  So its
 members are first compared with one leader.  After that only pairs that are not yet in one
@@ -142,7 +142,7 @@ def _ordered_sets(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that link: overlaps are counted in each part of the shingle order and summed."""
+    """The pairs that link: overlaps are counted in each part of the sets, cut by hash, and summed."""
     parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.filter("grams", lambda g: F.pmod(g, F.lit(PARTS)) == part))
     cut = fr.store(sets.select("doc_id", "n", parts.alias("parts")), "parts")
     left = cut.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
