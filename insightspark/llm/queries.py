@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightspark.llm import brown, leaks, near, pages, pieces, private, quality, repeats, secrets, toxicity
+from insightspark.llm import brown, interplay, leaks, minhash, near, pages, pieces, prefixes, private, quality, repeats, secrets, toxicity
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,24 @@ def language_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return private.find_private(read(spark, folder, "documents"))
+
+
+def minhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by their MinHash signatures, and the one of each that stays."""
+    return minhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Trie of all conversations, each rebuilt on the head of the first one of its hundred.
+
+    A checksum of the id says how many turns the head has: none to five.
+    """
+    turns = read(spark, folder, "conversations")
+    heads = turns.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
+    head = F.pmod(F.crc32(F.col("conv_id").cast("string").cast("binary")), F.lit(6))
+    return prefixes.prefix_trie(turns, heads.select("conv_id", (F.col("conv_id") - F.col("conv_id") % 100).alias("base"), head.alias("head")))
+
+
+def filter_interplay(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every source of documents, in each of their orders."""
+    return interplay.filter_interplay(read(spark, folder, "documents"), read(spark, folder, "labels"))
