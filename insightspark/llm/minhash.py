@@ -14,7 +14,8 @@ A large group of near copies would still make pairs with its square.  So equal s
 document, and the members of a list are first compared with its leader, the member that has the most
 collisions in the whole corpus.  Coordinates in which signatures differ are a distance, so what a
 document's distance to the leader rules out is not compared again, and neither is a pair that links
-have joined already.  No link between groups is lost.
+have joined already, or one whose first common shingle, from rare to common, comes too late for a
+link.  No link between groups is lost.
 
 At the least similarity that links, 85 percent, a pair misses the threshold of 36 of 64
 collisions with a probability of about 10^-8.
@@ -128,6 +129,20 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where((100 + percent) * both >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+def _rare_shingles(sets: DataFrame, listed: DataFrame, percent: int) -> DataFrame:
+    """Of the listed documents: how many shingles others share, and the rarest of these.
+
+    Two sets that link have one of these rare shingles in common.  Documents that share too few
+    for any link are left out.
+    """
+    grams = sets.join(listed.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "n", F.explode("grams").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
+    ordered = grams.join(shared, "gram").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"))
+    spare = F.size("grams") - F.ceil(F.col("n") * percent / 100)
+    rare = F.transform(F.slice("grams", F.lit(1), (spare + 1).cast("int")), lambda g: g["gram"])
+    return ordered.where(spare >= 0).select("doc_id", "n", F.size("grams").alias("shared"), rare.alias("rare"))
+
+
 def _joined(posted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join the same documents as all links would."""
     apart = COORDINATES - MATCHES
@@ -153,13 +168,17 @@ def _joined(posted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     marked = store(marked, "marked")
     # A list whose members all belong to its leader's group has no pair left.
-    open_lists = marked.where("outside").select("post").distinct()
-    rest = store(marked.join(open_lists, "post", "left_semi").join(posted.select("doc_id", "n", "minima", "lead"), "doc_id"), "rest")
+    left = store(marked.join(marked.where("outside").select("post").distinct(), "post", "left_semi"), "left")
+    rest = left.join(posted.select("doc_id", "minima", "lead"), "doc_id").join(_rare_shingles(sets, left, percent), "doc_id")
+    rest = store(rest, "rest")
     x, y = rest.where("outside").alias("x"), rest.alias("y")
+    # Rarer shingles than the first one in common are in no overlap.
+    reach = lambda side: F.col(f"{side}.shared") + 1 - F.array_position(f"{side}.rare", F.get(F.array_intersect("x.rare", "y.rare"), 0))
     met = (
         x.join(y, F.col("x.post") == F.col("y.post"))
         .where((F.col("x.label") != F.col("y.label")) & (~F.col("y.outside") | (F.col("x.doc_id") < F.col("y.doc_id"))))
         .where((F.abs(F.col("x.distance") - F.col("y.distance")) <= apart) & similar("x.n", "y.n"))
+        .where((100 + percent) * F.least(reach("x"), reach("y")) >= percent * (F.col("x.n") + F.col("y.n")))
         # A pair is made by the first list in which it meets.
         .where((F.array_intersect("x.lead", "y.lead")[0] == F.col("x.post")) & (_distance("x.minima", "y.minima") <= apart))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
