@@ -118,7 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limit: int = BLOCK_BYTES)
     out = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(0).cast("long").alias("n_words"),
         F.lit([]).cast("array<int>").alias("hit_words"), F.lit([]).cast("array<string>").alias("items"),
-    )
+    )
     for runs in blocks(benchmark, limit):
         shared = docs.sparkSession.sparkContext.broadcast(runs)
 
@@ -147,7 +147,7 @@ def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return find_leaks(docs, benchmark).select(
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
-    )
+    )
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, limit: int = BLOCK_BYTES) -> DataFrame:

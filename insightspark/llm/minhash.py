@@ -165,7 +165,7 @@ def _joined(posted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     marked = marked.select(
         "post", "doc_id", F.coalesce("distance", F.lit(0)).alias("distance"), F.coalesce("label", "doc_id").alias("label"),
         (F.coalesce("label", "doc_id") != F.coalesce("leader_label", "leader")).alias("outside"),
-    )
+    )
     marked = store(marked, "marked")
     # A list whose members all belong to its leader's group has no pair left.
     left = store(marked.join(marked.where("outside").select("post").distinct(), "post", "left_semi"), "left")

@@ -168,7 +168,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     near = (
         leads.alias("x").join(leaders.alias("y"), "gram").where((F.col("x.doc_id") != F.col("y.doc_id")) & possible("x", "y"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    )
+    )
     links = fr.store(_overlaps(near, sets, percent), "links")
 
     # A leader that others link to is its own label; any other document takes the least leader it links to.
@@ -203,7 +203,7 @@ def near_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return (
         close.join(member, ["signature", "n"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
         .unionByName(facts.where(f"not (n > 0 and 100 * shared >= {percent} * n)").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))
-    )
+    )
 
 
 def keep_one(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -69,7 +69,7 @@ def learn_lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("odds", odds).where("toxic >= 3 and odds > 2 and toxic * odds >= 16")
         .orderBy(F.desc(F.col("toxic") * F.col("odds")), "gram").limit(LEXICON_SIZE).select("gram", "odds").collect()
-    )
+    )
     grams = np.array([r["gram"] for r in best], dtype=np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], np.array([r["odds"] for r in best])[order]

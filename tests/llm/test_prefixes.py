@@ -36,7 +36,7 @@ def expected(rows, heads) -> set[tuple]:
             sha(",".join(str(c) for c in members if len(built[c]) == len(node))),
         )
         for node, members in nodes.items()
-    }
+    }
 
 
 @pytest.fixture(scope="module")

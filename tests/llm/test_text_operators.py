@@ -143,7 +143,7 @@ def test_known_private_data():
     text = "mail a.b@c.de, 10.0.0.1 or 300.1.1.1, card 4111 1111 1111 1111, call +1 (555) 123-4567."
     assert [(k, text[a:b]) for k, a, b in private.known_spans(text)] == [
         ("email", "a.b@c.de"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 123-4567"),
-    ]
+    ]
 
 
 def test_found_identifiers(spark):
