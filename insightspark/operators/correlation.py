@@ -8,6 +8,7 @@ task.  Pairwise-complete: each pair uses the rows where both are present.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -59,13 +60,33 @@ def correlation_matrix(panel: DataFrame, columns: tuple[str, ...] = METRIC_COLUM
     )
 
 
+def record_correlations(records: DataFrame) -> DataFrame:
+    """Correlations of columns that differ from dataset to dataset.
+
+    A row of ``records`` has a dataset_id and ``numbers``, its present numbers as (metric, value) in
+    column order.  Returns the columns of ``correlation_matrix`` for pairs with a row in common.
+    """
+    after = lambda i: F.slice("numbers", i + 2, F.size("numbers"))
+    pair = lambda x, y: F.struct(x["metric"].alias("column_1"), y["metric"].alias("column_2"), x["value"].alias("a"), y["value"].alias("b"))
+    pairs = F.flatten(F.transform("numbers", lambda x, i: F.transform(after(i), lambda y: pair(x, y))))
+    found = records.select("dataset_id", F.explode(pairs).alias("_p")).select("dataset_id", "_p.*").groupBy("dataset_id", "column_1", "column_2").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        ((F.min("a") == F.max("a")) | (F.min("b") == F.max("b"))).alias("_flat"),
+        F.try_divide(F.regr_sxy("b", "a"), F.sqrt(F.regr_sxx("b", "a") * F.regr_syy("b", "a"))).alias("_r"),
+    )
+    r = F.when(~F.col("_flat"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "_r")))
+    return found.select("dataset_id", "column_1", "column_2", "pairs", r.alias("r"))
+
+
 def _position(col: str) -> F.Column:
     return F.array_position(F.array(*[F.lit(m) for m in METRIC_COLUMNS]), F.col(col))
 
 
-def significant_correlations(matrix: DataFrame, threshold: float = 0.5, strong: float = 0.7) -> DataFrame:
-    """Pairs with |r| above ``threshold``: strength, direction, confidence and rank."""
-    order = Window.partitionBy("dataset_id").orderBy(F.abs("r").desc(), _position("column_1"), _position("column_2"))
+def significant_correlations(
+    matrix: DataFrame, threshold: float = 0.5, strong: float = 0.7, position: Callable[[str], F.Column] = _position
+) -> DataFrame:
+    """Pairs with |r| above ``threshold``: strength, direction, confidence and rank; ``position`` orders the columns."""
+    order = Window.partitionBy("dataset_id").orderBy(F.abs("r").desc(), position("column_1"), position("column_2"))
     return (
         matrix.where(F.col("r").isNotNull() & (F.abs("r") > threshold))
         .select(

@@ -8,7 +8,7 @@ of metrics (KPIs, trends, insights) use ordinary windows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,46 +165,94 @@ def selected_metrics(flags: DataFrame, metrics: Sequence[str] | None = None) ->
     return flags.select("dataset_id", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
 
 
-def key_insights(findings: DataFrame, found: DataFrame, correlations: DataFrame, top: int = 10) -> DataFrame:
-    """Top ranked insights per dataset from trends, strong anomalies and the strongest correlation."""
+def key_insights(
+    findings: DataFrame,
+    found: DataFrame,
+    correlations: DataFrame,
+    top: int = 10,
+    order: Callable[[str], Column] = metric_order,
+    label: Callable[[str], Column] = F.col,
+) -> DataFrame:
+    """Top ranked insights per dataset from trends, strong anomalies and the strongest correlation.
+
+    ``order`` and ``label`` give the place and the shown name of the metric that a column holds.
+    """
     trends = findings.where(F.col("reported")).select(
         "dataset_id",
         F.lit("trend").alias("type"),
-        "metric",
+        label("metric").alias("metric"),
+        order("metric").alias("_order"),
         F.when(F.abs("slope") > 1, F.lit("high")).otherwise(F.lit("medium")).alias("priority"),
         "confidence",
-        F.concat(F.col("metric"), F.lit(" shows "), F.col("direction"), F.lit(" trend")).alias("title"),
+        F.concat(label("metric"), F.lit(" shows "), F.col("direction"), F.lit(" trend")).alias("title"),
     )
     strong = found.where(F.col("confidence") > 0.7).groupBy("dataset_id", "metric").agg(F.count(F.lit(1)).alias("_k"))
     anomalies = strong.select(
         "dataset_id",
         F.lit("anomaly").alias("type"),
-        "metric",
+        label("metric").alias("metric"),
+        order("metric").alias("_order"),
         F.lit("high").alias("priority"),
         F.lit(0.8).alias("confidence"),
-        F.concat(F.col("_k").cast("string"), F.lit(" significant anomalies in "), F.col("metric")).alias("title"),
+        F.concat(F.col("_k").cast("string"), F.lit(" significant anomalies in "), label("metric")).alias("title"),
     )
     corr = correlations.where((F.col("rank") == 1) & (F.abs("r") > 0.7)).select(
         "dataset_id",
         F.lit("correlation").alias("type"),
-        F.concat(F.col("column_1"), F.lit(" & "), F.col("column_2")).alias("metric"),
+        F.concat(label("column_1"), F.lit(" & "), label("column_2")).alias("metric"),
+        order("column_1").alias("_order"),
         F.lit("medium").alias("priority"),
         "confidence",
-        F.concat(F.lit("Strong correlation between "), F.col("column_1"), F.lit(" and "), F.col("column_2")).alias("title"),
+        F.concat(F.lit("Strong correlation between "), label("column_1"), F.lit(" and "), label("column_2")).alias("title"),
     )
     cands = trends.unionByName(anomalies).unionByName(corr)
     type_order = F.when(F.col("type") == "trend", 0).when(F.col("type") == "anomaly", 1).otherwise(2)
-    order = Window.partitionBy("dataset_id").orderBy(
-        F.when(F.col("priority") == "high", 0).otherwise(1), F.col("confidence").desc(), type_order, metric_order()
+    ranking = Window.partitionBy("dataset_id").orderBy(
+        F.when(F.col("priority") == "high", 0).otherwise(1), F.col("confidence").desc(), type_order, "_order"
     )
     return (
-        cands.withColumn("rank", F.row_number().over(order).cast("int"))
+        cands.withColumn("rank", F.row_number().over(ranking).cast("int"))
         .where(F.col("rank") <= top)
         .select("dataset_id", "rank", "type", "metric", "priority", "confidence", "title")
     )
 
 
-def insight_feed(insights: DataFrame, ranking: DataFrame, texts: DataFrame) -> DataFrame:
+def insight_sources(insights: DataFrame, series: DataFrame, found: DataFrame, correlations: DataFrame, panel: DataFrame) -> DataFrame:
+    """The stored rows behind every key insight, with their values.
+
+    A trend rests on its whole series, an anomaly insight on the points that its title counts, and
+    a correlation on all rows that hold both columns.
+    """
+    of = lambda kind: insights.where(F.col("type") == kind)
+    keys = ["dataset_id", "metric"]
+    nothing = F.lit(None).cast("double").alias("value_2")
+    point = ["dataset_id", "rank", "row_id", "type", F.col("ts").alias("obs_time"), "value", nothing]
+    trends = series.join(of("trend").select(*keys, "rank", "type"), keys).select(*point)
+    anomalies = found.where(F.col("confidence") > 0.7).drop("rank", "type").join(of("anomaly").select(*keys, "rank", "type"), keys).select(*point)
+    columns = correlations.where(F.col("rank") == 1).select("dataset_id", "column_1", "column_2")
+    pairs = of("correlation").select("dataset_id", "rank", "type").join(columns, "dataset_id")
+    number = lambda column: F.coalesce(*[F.when(F.col(column) == m, F.col(m).cast("double")) for m in METRIC_COLUMNS])
+    rows = panel.join(pairs, "dataset_id").select(
+        "dataset_id", "rank", "row_id", "type", "obs_time", number("column_1").alias("value"), number("column_2").alias("value_2")
+    )
+    return trends.unionByName(anomalies).unionByName(rows.where("value is not null and value_2 is not null"))
+
+
+def insight_descriptions(insights: DataFrame, texts: DataFrame, correlations: DataFrame) -> DataFrame:
+    """Add a sentence on each insight: a trend's explanation, a number of anomalies or a correlation's direction."""
+    trends = texts.select("dataset_id", "metric", "explanation", F.lit("trend").alias("type"))
+    pairs = correlations.where(F.col("rank") == 1).select(
+        "dataset_id", F.lit("correlation").alias("type"), F.format_string("Strong %s correlation between %s and %s", "direction", "column_1", "column_2").alias("_pair")
+    )
+    count = F.regexp_extract("title", r"^(\d+) ", 1)
+    description = F.when(
+        F.col("type") == "anomaly", F.concat(F.lit("Found "), count, F.lit(" data points that deviate significantly from normal patterns"))
+    ).otherwise(F.coalesce("explanation", "_pair", "title"))
+    described = insights.join(trends, ["dataset_id", "metric", "type"], "left").join(pairs, ["dataset_id", "type"], "left")
+    return described.select(*insights.columns, description.alias("description"))
+
+
+def insight_feed(insights: DataFrame, ranking: DataFrame, texts: DataFrame, correlations: DataFrame) -> DataFrame:
     """Insight cards per dataset with impact, top-three-trend fallback and highlights."""
     impact = F.when(F.col("priority").isin("high", "medium", "low"), F.col("priority")).otherwise(F.lit("medium"))
     cards = insights.select("dataset_id", "rank", "type", "metric", "title", "confidence", impact.alias("impact"))
@@ -222,13 +270,7 @@ def insight_feed(insights: DataFrame, ranking: DataFrame, texts: DataFrame) -> D
         )
     )
     all_cards = cards.unionByName(fallback)
-    described = all_cards.join(texts.select("dataset_id", "metric", "explanation"), ["dataset_id", "metric"], "left")
-    description = F.coalesce(
-        F.when(F.col("type") == "trend", F.col("explanation")),
-        F.when(F.col("type") == "anomaly", F.concat(F.col("title"), F.lit(" were detected; review the flagged points."))),
-        F.when(F.col("type") == "correlation", F.concat(F.col("title"), F.lit("; the two move together."))),
-        F.col("title"),
-    )
+    described = insight_descriptions(all_cards, texts, correlations)
     high_rank = Window.partitionBy("dataset_id", F.col("impact") == "high").orderBy("rank")
     highlighted = (F.col("impact") == "high") & (F.row_number().over(high_rank) <= 2)
     return described.select(
@@ -236,7 +278,7 @@ def insight_feed(insights: DataFrame, ranking: DataFrame, texts: DataFrame) -> D
         F.col("rank").cast("int").alias("rank"),
         "type",
         "title",
-        description.alias("description"),
+        "description",
         "confidence",
         "impact",
         highlighted.alias("highlighted"),

@@ -38,7 +38,12 @@ def metric_series(panel: DataFrame, min_points: int = 3, metrics: Sequence[str]
     (dataset_id, metric, row_id, row_index, seq, ts, value, n) for series of
     at least ``min_points`` points.
     """
-    points = unpivot_metrics(panel, metrics).where(F.col("obs_time").isNotNull())
+    return long_series(unpivot_metrics(panel, metrics), min_points)
+
+
+def long_series(points: DataFrame, min_points: int = 3) -> DataFrame:
+    """Number the points of every series; ``points`` has the columns of ``unpivot_metrics``."""
+    points = points.where(F.col("obs_time").isNotNull())
     ranked = rank_in_order(
         points, list(SERIES_KEYS), ["obs_time", "row_index", "row_id"], rank_col="seq", size_col="n"
     )

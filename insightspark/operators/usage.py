@@ -270,3 +270,36 @@ __all__ = [
     "recent_errors",
     "request_metrics",
 ]
+
+
+def analysis_runs(events: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Every analysis run of every dataset, and one row for datasets that never had one.
+
+    ``events`` must hold each event_id once.  A dataset has one active run at most, so between two
+    ends all accepted starts belong to one run: the first opens it, others join it, and the next end
+    closes it.  Counting the ends before each event therefore tells its run, and no event has to
+    wait for the decision on an earlier one.
+    """
+    start = (F.col("kind") == "analysis_started") & F.col("status").between(200, 299)
+    end = F.col("kind").isin("analysis_completed", "analysis_failed")
+    events = events.where(F.col("dataset_id").isNotNull() & (start | end))
+    events = events.select("dataset_id", "event_id", "ts", "client_id", "kind", F.when(end, 1).otherwise(0).alias("_end"))
+    ordered = running_sums(rank_in_order(events, ["dataset_id"], ["ts", "event_id"], "_seq"), ["dataset_id"], "_seq", {"_end": "_ends"})
+    opens = F.when(F.col("_end") == 0, F.col("_seq"))
+    closes = F.when(F.col("_end") == 1, F.col("_seq"))
+    runs = ordered.groupBy("dataset_id", "_ends").agg(
+        F.min_by(F.struct("client_id", "ts"), opens).alias("_open"),
+        F.min_by(F.struct("kind", "ts"), closes).alias("_close"),
+        (F.count(opens) - 1).alias("joined_starts"),
+    )
+    numbered = rank_in_order(runs.where("_open is not null"), ["dataset_id"], ["_ends"], "_run")
+    status = F.when(F.col("_close").isNull(), "running").when(F.col("_close.kind") == "analysis_completed", "completed").otherwise("failed")
+    found = numbered.select(
+        "dataset_id", (F.col("_run") + 1).alias("run"), status.alias("status"), F.col("_open.client_id").alias("client_id"),
+        F.col("_open.ts").alias("started_at"), F.col("_close.ts").alias("ended_at"), "joined_starts",
+    )
+    never = datasets.select("dataset_id").distinct().join(found.select("dataset_id").distinct(), "dataset_id", "left_anti")
+    return found.unionByName(
+        never.select("dataset_id", F.lit(0).cast("long").alias("run"), F.lit("no_analysis").alias("status"), F.lit(0).cast("long").alias("joined_starts")),
+        allowMissingColumns=True,
+    )

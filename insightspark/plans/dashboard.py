@@ -64,6 +64,14 @@ class DashboardInputs:
     def insights(self) -> DataFrame:
         return self._get("insights", lambda: db.key_insights(self.trends, self.anomalies, self.correlations))
 
+    @property
+    def ranking(self) -> DataFrame:
+        return self._get("ranking", lambda: tr.trend_ranking(self.trends))
+
+    @property
+    def cards(self) -> DataFrame:
+        return self._get("cards", lambda: db.insight_feed(self.insights, self.ranking, tr.finding_text(self.trends), self.correlations))
+
     @property
     def latest(self) -> DataFrame:
         return self._get("latest", lambda: db.latest_change(self.chart, self.flags))
@@ -103,8 +111,13 @@ def key_insights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insight_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return DashboardInputs(spark, folder).cards
+
+
+def insight_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key insight with the stored rows it rests on."""
     ins = DashboardInputs(spark, folder)
-    return db.insight_feed(ins.insights, tr.trend_ranking(ins.trends), tr.finding_text(ins.trends))
+    return db.insight_sources(ins.insights, ins.series, ins.anomalies, ins.correlations, ins.panel)
 
 
 def period_changes(spark: SparkSession, folder: str, sort_by: str = "date", direction: str = "desc") -> DataFrame:

@@ -10,11 +10,16 @@ above confidence 0.3 plus one summary record per dataset with insights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insightspark.functions.constants import METRIC_COLUMNS
+from insightspark.functions.ordering import materialize
 from insightspark.functions.storage import fresh_location
 from insightspark.operators import anomaly as an
+from insightspark.operators import briefing as br
 from insightspark.operators import changepoint as cp
 from insightspark.operators import dashboard as db
 from insightspark.operators import profile as pr
@@ -41,11 +46,12 @@ def _finding(df: DataFrame, kind: str, metric, confidence, explanation, payload_
     )
 
 
-def analysis_findings(spark: SparkSession, folder: str, ins: DashboardInputs | None = None) -> DataFrame:
-    """One row per finding of every analysis family, with gates applied, plus error rows."""
-    ins = ins or DashboardInputs(spark, folder)
-    trends = ins.trends.where(F.col("reported"))
-    texts = tr.finding_text(ins.trends)
+def family_findings(
+    stats: DataFrame, anomalies: DataFrame, correlations: DataFrame, seasonal: DataFrame, points: DataFrame, label: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """One row per finding of every analysis family, with gates applied; ``label`` gives a metric's shown name."""
+    trends = stats.where(F.col("reported"))
+    texts = tr.finding_text(stats)
     t = _finding(
         trends.join(texts, ["dataset_id", "metric"]),
         "trend",
@@ -55,39 +61,46 @@ def analysis_findings(spark: SparkSession, folder: str, ins: DashboardInputs | N
         ["direction", "slope", "r_squared", "short_term_trend", "change_pct", "action"],
     )
     a = _finding(
-        ins.anomalies,
+        anomalies,
         "anomaly",
         F.col("metric"),
         F.col("confidence"),
-        F.format_string("%s value %s at %s deviates from the expected %s (%s, %s).", "metric", "value", "ts", "expected", "type", "severity"),
+        F.format_string("%s value %s at %s deviates from the expected %s (%s, %s).", label("metric"), "value", "ts", "expected", "type", "severity"),
         ["seq", "row_id", "ts", "value", "expected", "z_score", "z_flag", "iqr_flag", "type", "severity", "rank"],
     )
     c = _finding(
-        ins.correlations,
+        correlations,
         "correlation",
         F.concat(F.col("column_1"), F.lit(" & "), F.col("column_2")),
         F.col("confidence"),
-        F.format_string("%s correlation (r = %.2f) between %s and %s.", "strength", "r", "column_1", "column_2"),
+        F.format_string("%s correlation (r = %.2f) between %s and %s.", "strength", "r", label("column_1"), label("column_2")),
         ["column_1", "column_2", "r", "strength", "direction", "rank"],
     )
-    seasonal = sz.seasonal_findings(sz.daily_spans(ins.series)).where(F.col("reported"))
     s = _finding(
-        seasonal,
+        seasonal.where(F.col("reported")),
         "seasonality",
         F.col("metric"),
         F.col("confidence"),
         F.format_string("%s seasonal pattern with period %d; peak around %s, trough around %s.", "pattern", "period", "peak_label", "trough_label"),
         ["period", "strength", "peak_ts", "trough_ts", "amplitude", "pattern"],
     )
-    points = cp.change_points(cp.change_point_scores(ins.series))
     p = _finding(
         points,
         "change_point",
         F.col("metric"),
         F.col("confidence"),
-        F.format_string("Level shift in %s at %s from %.2f to %.2f.", "metric", "ts", "before_mean", "after_mean"),
+        F.format_string("Level shift in %s at %s from %.2f to %.2f.", label("metric"), "ts", "before_mean", "after_mean"),
         ["rank", "seq", "ts", "value", "before_mean", "after_mean", "magnitude", "total_kept"],
     )
+    return t.unionByName(a).unionByName(c).unionByName(s).unionByName(p)
+
+
+def analysis_findings(spark: SparkSession, folder: str, ins: DashboardInputs | None = None) -> DataFrame:
+    """The findings of every stored dataset, plus error rows."""
+    ins = ins or DashboardInputs(spark, folder)
+    seasonal = sz.seasonal_findings(sz.daily_spans(ins.series))
+    points = cp.change_points(cp.change_point_scores(ins.series))
+    found = family_findings(ins.trends, ins.anomalies, ins.correlations, seasonal, points)
     summary = pr.dataset_summary(ins.panel)
     datasets = read_table(spark, folder, "datasets").select("dataset_id")
     checked = datasets.join(summary, "dataset_id", "left")
@@ -102,7 +115,7 @@ def analysis_findings(spark: SparkSession, folder: str, ins: DashboardInputs | N
         F.col("_error"),
         ["_error"],
     )
-    return t.unionByName(a).unionByName(c).unionByName(s).unionByName(p).unionByName(e)
+    return found.unionByName(e)
 
 
 def analyze_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,35 +180,49 @@ def findings_grouped(spark: SparkSession, folder: str, path: str | None = None)
     return group_findings(findings_store(spark, folder, path))
 
 
+def _nested(rows: DataFrame, order: Column, fields: Sequence[str], name: str) -> DataFrame:
+    """The rows of each dataset as one ordered list of records."""
+    listed = F.array_sort(F.collect_list(F.struct(order.alias("_order"), *fields)))
+    return rows.groupBy("dataset_id").agg(F.transform(listed, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(name))
+
+
 def dashboard_payload(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested dashboard record per dataset.
+    """One nested dashboard record per catalogued dataset that has rows.
 
-    Holds the summary, KPIs, ranked trends, insight cards, severity counts
-    and chart extent.  The per-row chart series and the full anomaly list
-    are unbounded per dataset, so they stay their own tables (dashboard
-    series and anomaly feed), keyed by dataset_id.
+    Every part holds all of the dataset's rows, chart rows included, so one record must fit into an
+    executor's memory.  Parts without rows are empty lists, zero counts and null dates.
     """
     ins = DashboardInputs(spark, folder)
+    rank = F.col("rank")
+    trends = ins.ranking.join(tr.finding_text(ins.trends), ["dataset_id", "metric"])
+    feed = ["metric", "ts", "value", "expected", "severity", "confidence", "deviation_pct", "deviation_text", "arrow"]
+    lists = {
+        "kpis": _nested(ins.kpis, db.metric_order(), ["metric", "value", "change_pct", "trend", "confidence"], "kpis"),
+        "trends": _nested(trends, rank, ["metric", "direction", "slope", "r_squared", "confidence", "explanation"], "trends"),
+        "anomalies": _nested(db.anomaly_feed(ins.anomalies), F.col("feed_rank"), feed, "anomalies"),
+        "insights": _nested(ins.cards, rank, ["type", "title", "description", "confidence", "impact", "highlighted"], "insights"),
+        "chart_series": _nested(ins.chart, F.col("position"), ["date", *METRIC_COLUMNS], "chart_series"),
+    }
     summary = pr.dataset_summary(ins.panel)
     summary = summary.select("dataset_id", F.struct(*[c for c in summary.columns if c != "dataset_id"]).alias("summary"))
-    kpis = ins.kpis.groupBy("dataset_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(db.metric_order().alias("_o"), "metric", "value", "change_pct", "trend", "confidence"))),
-            lambda x: F.struct(x["metric"].alias("metric"), x["value"].alias("value"), x["change_pct"].alias("change_pct"), x["trend"].alias("trend"), x["confidence"].alias("confidence")),
-        ).alias("kpis")
-    )
-    trends = tr.trend_ranking(ins.trends).groupBy("dataset_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "metric", "direction", "slope", "r_squared", "confidence"))).alias("trends")
-    )
-    feed = db.insight_feed(ins.insights, tr.trend_ranking(ins.trends), tr.finding_text(ins.trends))
-    cards = feed.groupBy("dataset_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "type", "title", "description", "confidence", "impact", "highlighted"))).alias("insights")
-    )
-    severity = an.severity_counts(ins.series, ins.anomalies)
-    severity = severity.select("dataset_id", F.struct("high", "medium", "low", "total").alias("anomaly_counts"))
-    extent = db.series_extent(ins.chart)
-    extent = extent.select("dataset_id", F.struct("records", "first_date", "last_date").alias("chart_extent"))
-    out = summary
-    for part in (kpis, trends, cards, severity, extent):
+    out = summary.join(read_table(spark, folder, "datasets").select("dataset_id").distinct(), "dataset_id", "left_semi")
+    for part in (*lists.values(), an.severity_counts(ins.series, ins.anomalies), db.series_extent(ins.chart)):
         out = out.join(part, "dataset_id", "left")
-    return out
+    count = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    return out.select(
+        "dataset_id",
+        "summary",
+        *[F.coalesce(name, F.array().cast(lists[name].schema[name].dataType)).alias(name) for name in ("kpis", "trends", "anomalies", "insights")],
+        F.struct(*[count(c) for c in ("high", "medium", "low", "total")]).alias("anomaly_counts"),
+        F.struct(count("records"), "first_date", "last_date").alias("chart_extent"),
+        F.coalesce("chart_series", F.array().cast(lists["chart_series"].schema["chart_series"].dataType)).alias("chart_series"),
+    )
+
+
+def dataset_briefings(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Executive briefing of every dataset with key insights; also written as one Markdown report each."""
+    ins = DashboardInputs(spark, folder)
+    briefings = br.dataset_briefings(ins.insights, ins.ranking, tr.finding_text(ins.trends), ins.anomalies, ins.correlations)
+    briefings = materialize(briefings)
+    br.markdown_reports(briefings).write.parquet(path or fresh_location(spark, "briefings"))
+    return briefings

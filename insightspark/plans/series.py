@@ -15,6 +15,7 @@ from insightspark.operators import changepoint as cp
 from insightspark.operators import correlation as co
 from insightspark.operators import seasonal as sz
 from insightspark.operators import series as se
+from insightspark.operators import sites as si
 from insightspark.operators import trend as tr
 from insightspark.sources.tables import panel_rows
 
@@ -109,3 +110,19 @@ def change_point_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_points(spark: SparkSession, folder: str) -> DataFrame:
     return cp.change_points(cp.change_point_scores(load_series(spark, folder)))
+
+
+def change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sites drove each quarter-on-quarter change of a dataset's counts."""
+    return si.change_drivers(panel_rows(spark, folder))
+
+
+def contextual_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that are odd for their season and peer sites, usual or not within the whole series."""
+    panel = panel_rows(spark, folder)
+    return si.contextual_anomalies(panel, an.anomalies(se.metric_series(panel)))
+
+
+def target_misses(spark: SparkSession, folder: str, target: float = 95.0) -> DataFrame:
+    """Which sites keep missing the target for treatment within four hours."""
+    return si.target_misses(panel_rows(spark, folder), target)

@@ -44,3 +44,7 @@ def quota_check(spark: SparkSession, folder: str) -> DataFrame:
     events = _events(spark, folder)
     limits = _limits(spark, folder)
     return us.quota_check(events, limits, us.rate_limit(events, limits))
+
+
+def analysis_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return us.analysis_runs(_events(spark, folder), read_table(spark, folder, "datasets"))

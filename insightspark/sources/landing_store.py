@@ -60,8 +60,8 @@ def handled_files(spark: SparkSession, root: str, except_batch: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
-def ingest_batch(uploads: DataFrame, root: str, batch_id: str | None = None, max_bytes: int = ld.MAX_UPLOAD_BYTES) -> None:
-    """Screen, parse, profile and store one batch of landing files."""
+def ingest_batch(uploads: DataFrame, root: str, batch_id: str | None = None, max_bytes: int = ld.MAX_UPLOAD_BYTES) -> str:
+    """Screen, parse, profile and store one batch of landing files; returns the batch's id."""
     spark = uploads.sparkSession
     batch_id = batch_id or uuid.uuid4().hex
     fresh = uploads.dropDuplicates(["file_id"]).join(handled_files(spark, root, batch_id), "file_id", "left_anti")
@@ -131,12 +131,14 @@ def ingest_batch(uploads: DataFrame, root: str, batch_id: str | None = None, max
     catalog.write.mode("overwrite").parquet(f"{root}/catalog/batch={batch_id}")
     for df in (parsed, screen, fresh):
         df.unpersist()
+    return batch_id
 
 
-def ingest_outcome(spark: SparkSession, root: str) -> DataFrame:
-    """One row per handled file: ingested files from the catalog, others from quarantine."""
+def ingest_outcome(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """One row per handled file, of all batches or one: ingested files from the catalog, others from quarantine."""
     cols = [f.name for f in CATALOG_SCHEMA.fields]
-    catalog = _read_or_empty(spark, f"{root}/catalog", CATALOG_SCHEMA).select(*cols)
-    quarantine = _read_or_empty(spark, f"{root}/quarantine", CATALOG_SCHEMA).select(*cols)
+    part = f"/batch={batch_id}" if batch_id else ""
+    catalog = _read_or_empty(spark, f"{root}/catalog{part}", CATALOG_SCHEMA).select(*cols)
+    quarantine = _read_or_empty(spark, f"{root}/quarantine{part}", CATALOG_SCHEMA).select(*cols)
     pending = quarantine.select(*cols).join(catalog.select("file_id"), "file_id", "left_anti")
     return catalog.select(*cols).unionByName(pending).dropDuplicates(["file_id"])

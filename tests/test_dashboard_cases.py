@@ -136,12 +136,16 @@ def test_insights_and_their_cards(spark):
     ranking = trend.trend_ranking(other.unionByName(findings))
     assert sorted(listed(ranking.where("dataset_id = 'b'"), "rank", "metric")) == [(1, "attendances"), (2, "admissions"), (3, "long_waits"), (4, "satisfaction")]
     texts = spark.createDataFrame([("a", "admissions", "why")], "dataset_id string, metric string, explanation string")
-    cards = dashboard.insight_feed(insights, ranking, texts)
+    cards = dashboard.insight_feed(insights, ranking, texts, pairs)
     assert sorted(listed(cards, "dataset_id", "rank", "impact", "highlighted")) == [
         ("a", 1, "high", True), ("a", 2, "high", True), ("a", 3, "high", False), ("a", 4, "medium", False), ("a", 5, "medium", False),
         ("b", 1, "medium", False), ("b", 2, "medium", False), ("b", 3, "medium", False),
     ]
-    assert listed(cards.where("dataset_id = 'a' and rank = 1"), "description") == [("why",)]
+    assert sorted(listed(cards.where("dataset_id = 'a' and rank in (1, 2, 5)"), "rank", "description")) == [
+        (1, "why"),
+        (2, "Found 2 data points that deviate significantly from normal patterns"),
+        (5, "Strong positive correlation between attendances and admissions"),
+    ]
 
 
 def test_severity_counts_keep_zeros(spark):
