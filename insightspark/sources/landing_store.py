@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from insightspark.operators import landing as ld
+from insightspark.streaming.event_log import read_or_empty
 
 CATALOG_SCHEMA = StructType(
     [
@@ -38,14 +38,6 @@ CATALOG_SCHEMA = StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def handled_files(spark: SparkSession, root: str, except_batch: str) -> DataFrame:
     """file_id of every file ingested or quarantined by batches other than ``except_batch``.
 
@@ -55,7 +47,7 @@ def handled_files(spark: SparkSession, root: str, except_batch: str) -> DataFram
     schema = StructType(list(CATALOG_SCHEMA.fields)).add("batch", StringType())
     parts = []
     for table in ("catalog", "quarantine"):
-        df = _read_or_empty(spark, f"{root}/{table}", schema)
+        df = read_or_empty(spark, f"{root}/{table}", schema)
         parts.append(df.where(F.col("batch") != except_batch).select("file_id"))
     return parts[0].unionByName(parts[1])
 
@@ -138,7 +130,7 @@ def ingest_outcome(spark: SparkSession, root: str, batch_id: str | None = None)
     """One row per handled file, of all batches or one: ingested files from the catalog, others from quarantine."""
     cols = [f.name for f in CATALOG_SCHEMA.fields]
     part = f"/batch={batch_id}" if batch_id else ""
-    catalog = _read_or_empty(spark, f"{root}/catalog{part}", CATALOG_SCHEMA).select(*cols)
-    quarantine = _read_or_empty(spark, f"{root}/quarantine{part}", CATALOG_SCHEMA).select(*cols)
+    catalog = read_or_empty(spark, f"{root}/catalog{part}", CATALOG_SCHEMA).select(*cols)
+    quarantine = read_or_empty(spark, f"{root}/quarantine{part}", CATALOG_SCHEMA).select(*cols)
     pending = quarantine.select(*cols).join(catalog.select("file_id"), "file_id", "left_anti")
     return catalog.select(*cols).unionByName(pending).dropDuplicates(["file_id"])
