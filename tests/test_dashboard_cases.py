@@ -119,8 +119,8 @@ def test_insights_and_their_cards(spark):
         "dataset_id string, metric string, confidence double",
     )
     pairs = spark.createDataFrame(
-        [("a", "attendances", "admissions", -0.8, 0.8, 1), ("a", "attendances", "long_waits", 0.75, 0.75, 2)],
-        "dataset_id string, column_1 string, column_2 string, r double, confidence double, rank int",
+        [("a", "attendances", "admissions", -0.8, "negative", 0.8, 1), ("a", "attendances", "long_waits", 0.75, "positive", 0.75, 2)],
+        "dataset_id string, column_1 string, column_2 string, r double, direction string, confidence double, rank int",
     )
     insights = dashboard.key_insights(findings, strong, pairs)
     assert sorted(listed(insights, "rank", "priority", "title")) == [
@@ -144,7 +144,7 @@ def test_insights_and_their_cards(spark):
     assert sorted(listed(cards.where("dataset_id = 'a' and rank in (1, 2, 5)"), "rank", "description")) == [
         (1, "why"),
         (2, "Found 2 data points that deviate significantly from normal patterns"),
-        (5, "Strong positive correlation between attendances and admissions"),
+        (5, "Strong negative correlation between attendances and admissions"),
     ]
 
 
