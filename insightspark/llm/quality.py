@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightspark.llm import words as w
+from insightspark.llm.fragments import store
 
 #: Labelled rows that training reads at most, picked by a hash of their id.
 TRAINING_ROWS = 12_000
@@ -108,13 +109,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classifier | None:
     """Fit on three quarters of the labelled sample, calibrate on the rest; None without both labels."""
     vector = F.udf(lambda at, values: Vectors.sparse(3 * BUCKETS, at, values), VectorUDT())
-    found = (
+    features = (
         labelled_sample(docs, labels.withColumn("low", 1 - F.col("quality")), "low", rows)
         .select("text", "label", "fold")
         .mapInArrow(_feature_rows, "label double, fold int, buckets array<int>, shares array<double>")
-        .select("label", "fold", vector("buckets", "shares").alias("features"))
-        .persist()
     )
+    # Stored in between, so that no task needs two Python workers at once; idle ones keep their memory.
+    found = store(features, "features").select("label", "fold", vector("buckets", "shares").alias("features")).persist()
     try:
         kinds = {(r["fold"], r["label"]) for r in found.select((F.col("fold") < 75).alias("fold"), "label").distinct().collect()}
         if {label for learns, label in kinds if learns} != {0.0, 1.0}:
