@@ -107,12 +107,12 @@ def scored_points(series: DataFrame, z_threshold: float = 2.5, k: float = 1.5, m
     )
 
 
-def anomalies(series: DataFrame, z_threshold: float = 2.5, k: float = 1.5, severe_k: float = 2.0, min_points: int = 5) -> DataFrame:
-    """Points flagged by z-score or IQR, with expected value, confidence, type, severity, rank."""
+def flagged_points(series: DataFrame, z_threshold: float = 2.5, k: float = 1.5, severe_k: float = 2.0, min_points: int = 5) -> DataFrame:
+    """Points flagged by z-score or IQR, with expected value, confidence, type and severity."""
     flagged = scored_points(series, z_threshold, k, min_points).where(F.col("z_flag") | F.col("iqr_flag"))
     both = F.col("z_flag") & F.col("iqr_flag")
     severe = _fence_flag(F.col("value"), F.col("q1"), F.col("q3"), severe_k)
-    typed = (
+    return (
         flagged.withColumn("expected", F.col("median"))
         .withColumn("confidence", F.when(both, F.lit(0.8)).otherwise(F.lit(0.5)))
         .withColumn("type", F.when(severe, F.lit("severe")).otherwise(F.lit("moderate")))
@@ -121,6 +121,11 @@ def anomalies(series: DataFrame, z_threshold: float = 2.5, k: float = 1.5, sever
             F.when(both, F.lit("high")).when(F.col("type") == "moderate", F.lit("medium")).otherwise(F.lit("low")),
         )
     )
+
+
+def anomalies(series: DataFrame, z_threshold: float = 2.5, k: float = 1.5, severe_k: float = 2.0, min_points: int = 5) -> DataFrame:
+    """The flagged points of every series, ranked by confidence."""
+    typed = flagged_points(series, z_threshold, k, severe_k, min_points)
     ranked = rank_in_order(typed, KEYS, [F.col("confidence").desc(), F.col("seq")], rank_col="_r")
     return ranked.select(
         *KEYS,

@@ -62,7 +62,9 @@ class DashboardInputs:
 
     @property
     def insights(self) -> DataFrame:
-        return self._get("insights", lambda: db.key_insights(self.trends, self.anomalies, self.correlations))
+        # Insights count anomalies, so they don't need their ranks unless these exist already.
+        found = lambda: self._cache.get("anomalies") or an.flagged_points(self.series)
+        return self._get("insights", lambda: db.key_insights(self.trends, found(), self.correlations))
 
     @property
     def ranking(self) -> DataFrame:
