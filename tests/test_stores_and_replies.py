@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from insightspark.operators import assistant, landing, seasonal
 from insightspark.plans.findings import STORED, store_findings
-from insightspark.streaming.jobs import usage_counter_upsert
+from insightspark.streaming.jobs import anomaly_history_stream, dataset_rows_upsert, usage_counter_upsert
 
 
 def test_long_csv_field_is_parsed(spark):
@@ -36,10 +36,10 @@ def test_usage_counters_add_up_over_calls(spark, tmp_path):
 
 def test_briefing_must_be_one_object(spark):
     good = json.dumps({"executive_summary": "s", "overall_confidence": "0.5"})
-    bodies = [good, good + " Hope this helps", good + "\n```", good.replace("0.5", "1d"), "[1]", None]
+    bodies = [good, good + " Hope this helps", good + "\n```", good.replace("0.5", "1d"), "[1]", None, good + "] see {note}"]
     replies = spark.createDataFrame([(i, "d", "briefing", b) for i, b in enumerate(bodies)], "reply_id long, dataset_id string, kind string, body string")
     found = assistant.briefing_parse(replies).orderBy("reply_id").collect()
-    assert [r["status"] for r in found] == ["ok", "invalid_json", "invalid_json", "invalid_fields", "invalid_json", "invalid_json"]
+    assert [r["status"] for r in found] == ["ok", "invalid_json", "invalid_json", "invalid_fields", "invalid_json", "invalid_json", "invalid_json"]
 
 
 def test_clip_keeps_ten_keys_and_rows(spark):
@@ -72,3 +72,28 @@ def test_empty_analysis_replaces_findings(spark, tmp_path):
     store_findings(findings.where("false"), insights, analysed, path)
     found = spark.read.schema(STORED).parquet(path).collect()
     assert [(r["dataset_id"], r["analysis_type"], r["result"]) for r in found] == [("7", "summary", "[]")]
+
+
+PANEL = (
+    "row_id long, dataset_id string, row_index long, obs_time timestamp, attendances long, admissions long, long_waits long, "
+    "handover_delays long, staff_on_duty long, wait_minutes double, within_4h_pct double, satisfaction double"
+)
+
+
+def test_anomaly_flags_are_withdrawn(spark, tmp_path):
+    """The value 90 is odd among tens, and usual once as many values of 90 have arrived; the stream restarts in between."""
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, "007", i, day + dt.timedelta(days=i), v, *[None] * 7) for i, v in enumerate([10, 11, 10, 11, 10, 11, 10, 90] + [90, 91] * 6)]
+    source, root = str(tmp_path / "source"), str(tmp_path / "store")
+    counts = []
+    for part in (rows[:8], rows[6:]):
+        spark.createDataFrame(part, PANEL).coalesce(1).write.mode("append").parquet(source)
+        found = anomaly_history_stream(spark, source, root)
+        counts.append([(r["dataset_id"], r["value"]) for r in found.collect()])
+    assert counts == [[("007", 90.0)], []]
+
+
+def test_stored_rows_keep_their_types(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([("007", 0, 1, at), ("007", 0, 2, at)], "dataset_id string, row_index long, row_id long, loaded_at timestamp")
+    assert [tuple(r) for r in dataset_rows_upsert(rows, str(tmp_path / "rows")).collect()] == [("007", 0, 2, at)]
