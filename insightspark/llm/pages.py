@@ -10,7 +10,10 @@ The container of the main text is the article or main element on the best path.
 without one it is the lowest element that holds nearly all punctuated text.  Blocks inside the
 container or on a path with a high score are kept, as are headings right above these.
 
-Parts that are marked as navigation, advertising, forms, comments and the like never count.
+Parts that are marked as navigation, advertising, forms, comments and the like never count.  A
+class marks a part by what it names last, so ``acme-sidebar`` is a side part and ``related-work`` is
+none.  Ids, and classes inside an article, must name nothing else, since many are made from
+headings; ids of headings and paragraphs are not looked at.
 A null or empty page has an empty text.
 """
 
@@ -32,11 +35,17 @@ SKIPPED = frozenset("aside button canvas dialog footer form head iframe menu nav
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = frozenset("dl ol table ul".split())
 #: Words in class, id or role that mark a part as no main text.
-SIDE_PART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+SIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies disqus footer masthead menu menus modal nav navbar navigation newsletter notice popup promo promos promotion related replies reply "
+    "share sharing sidebar social sponsor sponsored sponsors subscribe toolbar widget widgets".split()
 )
+#: Words that say where or how a part is shown, not what it is.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container content footer form global group header icons inner item items left links list main mobile "
+    "outer page panel post posts primary right row secondary section signup site slot stories top unit wrap wrapper".split()
+) - SIDE_WORDS
+NAME_PART = re.compile(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?。，！？…]")
 #: A path whose score reaches this part of the best one is content as well.
 CONTENT_SHARE = 0.5
@@ -45,6 +54,12 @@ CONTAINER_SHARE = 0.9
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
+def names_side_part(name: str, alone: bool) -> bool:
+    """Whether a class, id or role names a side part: by its last telling word, or ``alone`` by all of these."""
+    told = [part for part in map(str.lower, NAME_PART.findall(name)) if part not in LAYOUT_WORDS]
+    return bool(told) and all(part in SIDE_WORDS for part in (told if alone else told[-1:]))
+
+
 class _Blocks(HTMLParser):
     """Blocks of text with their tag paths and the numbers of the elements on these, in page order."""
 
@@ -67,7 +82,7 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            self.held.append(" " if tag in {"br", "wbr", "img"} else "")
+            self.held.append(" " if tag in {"br", "img"} else "")
             if tag == "hr":
                 self.end_block()
             return
@@ -75,11 +90,13 @@ class _Blocks(HTMLParser):
             self.end_block()
             self._close({"p"}, LISTS)
             self._close(CLOSES_ITSELF.get(tag, set()), LISTS)
-        named = " ".join(value for name, value in attrs if name in {"class", "id", "role"} and value)
         kind = " ".join(value for name, value in attrs if name in {"class", "role"} and value)
         inside = {name.partition(".")[0] for name, _, _ in self.open}
-        header = tag == "header" and not inside & {"article", "main"}
-        side = tag not in {"html", "body", "article", "main"} and bool(SIDE_PART.search(named))
+        within = bool(inside & {"article", "main"})
+        header = tag == "header" and not within
+        own_id = [] if tag in HEADINGS or tag == "p" else [value for name, value in attrs if name == "id" and value]
+        marked = any(names_side_part(name, within) for name in kind.split()) or any(names_side_part(name, True) for name in own_id)
+        side = tag not in {"html", "body", "article", "main"} and marked
         self.elements += 1
         self.open.append((f"{tag}.{kind}" if kind else tag, self.skipping() or tag in SKIPPED or header or side, self.elements))
 

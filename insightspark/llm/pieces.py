@@ -9,7 +9,9 @@ from flat tables, so no Python object is made per word or id.
 
 A round may merge all places of a word's best pair at once only if that can't create a
 better pair; otherwise it merges the leftmost one.  The result is exactly the one that
-merging one pair at a time gives.
+merging one pair at a time gives.  Words are cut between letters that no piece holds side by
+side, since no merge crosses such a place; so a very long word, such as encoded data, merges in
+many places at once.
 
 A null or empty text has no ids and decodes to an empty text.
 """
@@ -117,6 +119,7 @@ class Pieces:
         best = np.full(self.size, _NONE)
         np.minimum.at(best, table[:, 0], table[:, 3])
         np.minimum.at(best, table[:, 1], table[:, 3])
+        self.beside = np.unique([ids[a] * self.size + ids[b] for text in ids for a, b in zip(text, text[1:], strict=False) if a in ids and b in ids])
         alone = np.bincount([order[s] for s in scores.values()], minlength=len(order)) == 1
         self.bulk = (best[self.joined] > table[:, 3]) & alone[table[:, 3]]
 
@@ -128,10 +131,18 @@ class Pieces:
         row = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where((self.keys[row] == wanted) & (left >= 0) & (right >= 0) & (owner[at] == owner[after]) & (at != after), row, -1)
 
+    def _cuts(self, letters: np.ndarray) -> np.ndarray:
+        """Which letters never join the one before them."""
+        wanted = letters[:-1] * self.size + letters[1:]
+        row = np.minimum(np.searchsorted(self.beside, wanted), len(self.beside) - 1)
+        return np.append(True, (self.beside[row] != wanted) | (letters[:-1] < 0) | (letters[1:] < 0))[: len(letters)]
+
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of many words after all merges, and how many each word has left."""
         first = np.cumsum(lengths) - lengths
-        owner, place = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(symbols))
+        begins = self._cuts(symbols)
+        begins[first] = True
+        owner, place = np.cumsum(begins), np.arange(len(symbols))
         out, left = symbols.copy(), np.zeros(len(symbols), dtype=bool)
         row = self._pairs(symbols, owner, place)
         while len(symbols):
@@ -187,6 +198,20 @@ class Pieces:
             begin = end
         return np.concatenate(ids), np.concatenate(counts)
 
+    @staticmethod
+    def _distinct(texts: w.Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One place of each different word, and which of these each word equals.
+
+        The words cover all bytes.  Each is compared with the first one of its hash; if they differ, it stands for itself.
+        """
+        _, first, word = np.unique(w.span_hashes(w.byte_sums(texts), starts, ends), return_index=True, return_inverse=True)
+        sizes = ends - starts
+        model = np.minimum(_ranges(starts[first][word], sizes), len(texts.data) - 1)
+        wrong = w.span_totals(texts.data != texts.data[model], _offsets(sizes)) > 0
+        apart = np.flatnonzero(wrong | (sizes != sizes[first][word]))
+        word[apart] = len(first) + np.arange(len(apart))
+        return np.append(first, apart), word
+
     def encode(self, column: pa.Array) -> Iterator[tuple[int, Coded]]:
         """Ids of the texts of a column, some texts at a time, each time with the row of the first one."""
         texts = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), MARK, " ")
@@ -199,7 +224,7 @@ class Pieces:
             begins[some.offsets[:-1][some.offsets[:-1] < len(some.data)]] = True
             starts = np.flatnonzero(begins)
             ends = np.append(starts[1:], len(some.data))[: len(starts)]
-            _, first, word = np.unique(w.span_hashes(w.byte_sums(some), starts, ends), return_index=True, return_inverse=True)
+            first, word = self._distinct(some, starts, ends)
             ids, counts = self._encode_words(some.data, starts[first], (ends - starts)[first])
             sizes = counts[word]
             ids = ids[_ranges((np.cumsum(counts) - counts)[word], sizes)]

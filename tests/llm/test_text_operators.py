@@ -139,6 +139,21 @@ def test_encoding_equals_the_library(spark, docs, rows):
     assert {r["doc_id"]: r["ids"] for r in pieces.encode(docs, path).collect()} == {i: model.encode(t or "") for i, t in rows}
 
 
+def test_encoding_of_long_words():
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    model, ours = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Pieces(path)
+    # Each half is the other with its letters swapped; sums modulo a power of two can't tell such words apart.
+    flips = "".join("ab"[n.bit_count() % 2] for n in range(1 << 12))
+    pick = random.Random(2)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    texts = [
+        " ".join([flips[:size], flips[:size].translate({97: "b", 98: "a"})]) for size in (1024, 2048, 4096)
+    ] + ["".join(pick.choices(letters, k=50_000)), "a" * 20_000, "héhé" * 500, "ing" * 1_000]
+    for text in texts:
+        (_, coded), = ours.encode(pa.array([text]))
+        assert coded.ids.tolist() == model.encode(text)
+
+
 def test_known_private_data():
     text = "mail a.b@c.de, 10.0.0.1 or 300.1.1.1, card 4111 1111 1111 1111, call +1 (555) 123-4567."
     assert [(k, text[a:b]) for k, a, b in private.known_spans(text)] == [
@@ -166,6 +181,22 @@ def test_main_text():
     assert pages.main_text("") == ""
 
 
+def test_main_text_keeps_named_sections():
+    page = (
+        "<article><h2 id='social-effects'>Effects</h2><p id=share>One super<wbr>cali, word.</p>"
+        "<section class='related-work'><h2 id=related-work>Related</h2><p>Earlier work, briefly.</p></section>"
+        "<section id='market-share'><p>Shares, by year.</p></section>"
+        "<div class='related-posts'><p>Read this, too.</p></div><div id=comments><p>Nice, thanks.</p></div></article>"
+        "<div class='acme-sidebar'><p>A side note, long enough to look like text.</p></div>"
+    )
+    assert pages.main_text(page) == "Effects\nOne supercali, word.\nRelated\nEarlier work, briefly.\nShares, by year."
+
+
+@pytest.mark.parametrize("name", ["cookieBanner", "site-footer", "main-nav", "share_buttons", "comment-42", "ad"])
+def test_side_parts_in_articles(name):
+    assert pages.main_text(f"<article><p>Some text.</p><div class='{name}'><p>Other text, aside.</p></div></article>") == "Some text."
+
+
 @pytest.mark.parametrize("short", [1, 5])
 def test_main_text_in_sections_with_ids(short):
     long, brief = "Some words of a sentence, and more of them. " * 10, "A short section, with its own heading. " * short
