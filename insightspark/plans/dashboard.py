@@ -12,14 +12,18 @@ from insightspark.operators import dashboard as db
 from insightspark.operators import series as se
 from insightspark.operators import trend as tr
 from insightspark.plans.profile import effective_roles
-from insightspark.sources.tables import panel_rows
+from insightspark.sources.tables import panel_rows, read_table
 
 
 class DashboardInputs:
-    """Lazily built frames shared by the dashboard jobs of one table folder."""
+    """Lazily built frames shared by the dashboard jobs of one table folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``only`` names the datasets (column dataset_id) to read; without it all are read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, only: DataFrame | None = None):
         self.spark = spark
+        self.only = only
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
@@ -28,9 +32,16 @@ class DashboardInputs:
             self._cache[name] = build()
         return self._cache[name]
 
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return rows if self.only is None else rows.join(self.only, "dataset_id", "left_semi")
+
+    @property
+    def datasets(self) -> DataFrame:
+        return self._get("datasets", lambda: self._chosen(read_table(self.spark, self.folder, "datasets")))
+
     @property
     def panel(self) -> DataFrame:
-        return self._get("panel", lambda: panel_rows(self.spark, self.folder))
+        return self._get("panel", lambda: self._chosen(panel_rows(self.spark, self.folder)))
 
     @property
     def roles(self) -> DataFrame:

@@ -25,8 +25,9 @@ from insightspark.operators import dashboard as db
 from insightspark.operators import profile as pr
 from insightspark.operators import seasonal as sz
 from insightspark.operators import trend as tr
+from insightspark.operators.usage import analysis_runs
 from insightspark.plans.dashboard import DashboardInputs
-from insightspark.sources.tables import read_table
+from insightspark.sources.tables import panel_rows, read_table, read_unique
 
 STORED = (
     "analysis_type string, metric string, confidence double, explanation string, result string, "
@@ -102,8 +103,7 @@ def analysis_findings(spark: SparkSession, folder: str, ins: DashboardInputs | N
     points = cp.change_points(cp.change_point_scores(ins.series))
     found = family_findings(ins.trends, ins.anomalies, ins.correlations, seasonal, points)
     summary = pr.dataset_summary(ins.panel)
-    datasets = read_table(spark, folder, "datasets").select("dataset_id")
-    checked = datasets.join(summary, "dataset_id", "left")
+    checked = ins.datasets.select("dataset_id").join(summary, "dataset_id", "left")
     error = F.when(F.col("total_rows").isNull(), F.lit("Dataset has no rows")).when(
         F.col("numeric_columns") == 0, F.lit("Dataset has no numeric columns")
     )
@@ -150,10 +150,47 @@ def findings_store(spark: SparkSession, folder: str, path: str | None = None) ->
     """Run the analysis, store its findings and return the stored table."""
     path = path or fresh_location(spark, "findings")
     ins = DashboardInputs(spark, folder)
-    store_findings(analysis_findings(spark, folder, ins), ins.insights, read_table(spark, folder, "datasets"), path)
+    store_findings(analysis_findings(spark, folder, ins), ins.insights, ins.datasets, path)
     return spark.read.schema(STORED).parquet(path)
 
 
+def analysis_states(datasets: DataFrame, rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Whether each dataset's analysis is running, due or current, and how many rows are new to it.
+
+    ``rows`` must hold each row_id once.  A row is new if it was loaded after the start of the latest
+    completed run; without such a run all rows are.  When its values were observed doesn't matter.
+    """
+    completed = F.when(F.col("status") == "completed", F.col("run"))
+    latest = runs.groupBy("dataset_id").agg(F.max_by("status", "run").alias("_latest"), F.max_by("started_at", completed).alias("analysed_at"))
+    known = datasets.select("dataset_id").distinct().join(latest, "dataset_id", "left")
+    new = F.col("analysed_at").isNull() | (F.col("loaded_at") > F.col("analysed_at"))
+    counts = rows.join(known, "dataset_id").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(new).alias("new_rows"))
+    return known.join(counts, "dataset_id", "left").na.fill(0, ["total_rows", "new_rows"]).select(
+        "dataset_id",
+        F.when(F.col("_latest") == "running", "running").when(F.col("new_rows") > 0, "due").otherwise("current").alias("status"),
+        "analysed_at", "total_rows", "new_rows",
+    )
+
+
+def refresh_analyses(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Analyse the datasets that got rows since their last completed analysis, and report the state of all.
+
+    The findings of due datasets in the store at ``path`` are replaced; those of other datasets stay as they
+    are.  ``findings`` counts what a due dataset has now, without its summary and error records.
+    """
+    path = path or fresh_location(spark, "findings")
+    runs = analysis_runs(read_unique(spark, folder, "api_requests"), read_table(spark, folder, "datasets"))
+    # Pinned, so that rows that arrive meanwhile can't change which datasets are due.
+    states = materialize(analysis_states(read_table(spark, folder, "datasets"), panel_rows(spark, folder), runs))
+    due = states.where("status = 'due'").select("dataset_id")
+    ins = DashboardInputs(spark, folder, due)
+    store_findings(analysis_findings(spark, folder, ins), ins.insights, due, path)
+    found = spark.read.schema(STORED).parquet(path).where(~F.col("analysis_type").isin("summary", "error"))
+    counts = found.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_found"))
+    findings = F.when(F.col("status") == "due", F.coalesce("_found", F.lit(0).cast("long")))
+    return states.join(counts, "dataset_id", "left").withColumn("findings", findings).drop("_found")
+
+
 def group_findings(stored: DataFrame) -> DataFrame:
     """Stored findings newest first with their group's count, last update, status and refresh flag.
 
