@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from insightspark.llm import words as w
 
@@ -26,12 +27,12 @@ BLOCK_BYTES = 8 << 20
 PACKED = "fragment int, runs binary, hashes binary, settled binary"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, which also cuts its lineage."""
+def store(df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
+    """Write a table to the shared folder and read it back, as ``schema`` if given; this also cuts its lineage."""
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path)
 
 
 def shared_folder(spark: SparkSession) -> str:

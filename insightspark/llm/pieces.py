@@ -36,6 +36,8 @@ from insightspark.llm import words as w
 MARK = "▁"
 #: Bytes of different words that are merged together; a longer word is merged on its own.
 MERGED_BYTES = 1 << 17
+#: Texts whose white space is prepared at once.
+PREPARED_ROWS = 512
 
 _NONE = np.iinfo(np.int64).max
 
@@ -214,6 +216,11 @@ class Pieces:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, Coded]]:
         """Ids of the texts of a column, some texts at a time, each time with the row of the first one."""
+        for at in range(0, len(column), PREPARED_ROWS):
+            yield from ((at + row, coded) for row, coded in self._encode_some(column.slice(at, PREPARED_ROWS)))
+
+    def _encode_some(self, column: pa.Array) -> Iterator[tuple[int, Coded]]:
+        """``encode`` for few enough texts that copies of all of them are small."""
         texts = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), MARK, " ")
         if self.prefix:
             space, empty = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())

@@ -16,10 +16,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from insightspark.llm import words as w
 from insightspark.llm.fragments import store
@@ -65,8 +64,12 @@ def _families(texts: w.Texts, words: w.Words) -> Iterator[tuple[np.ndarray, np.n
     yield ((mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(33 - BUCKETS.bit_length())).astype(np.int64) + 2 * BUCKETS, begins
 
 
+#: The fields of a sparse vector as tables hold them, so that Spark reads them as vectors.
+FEATURES = "label double, fold int, features struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+
+
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the buckets it fills and the share of its n-grams in each."""
+    """Per text a sparse vector: the buckets it fills and the share of its n-grams in each."""
     for batch in batches:
         for texts in w.pieces(batch.column("text")):
             words = w.split_words(texts)
@@ -80,15 +83,17 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             order = np.argsort(np.concatenate(keys))
             key, share = np.concatenate(keys)[order], np.concatenate(shares)[order]
             offsets = pa.array(np.searchsorted(key, np.arange(len(texts) + 1) * 3 * BUCKETS), pa.int32())
-            yield pa.RecordBatch.from_arrays(
+            vectors = pa.StructArray.from_arrays(
                 [
-                    batch.column("label").slice(texts.row, len(texts)),
-                    batch.column("fold").slice(texts.row, len(texts)),
+                    pa.array(np.zeros(len(texts), dtype=np.int8)),
+                    pa.array(np.full(len(texts), 3 * BUCKETS, dtype=np.int32)),
                     pa.ListArray.from_arrays(offsets, pa.array((key % (3 * BUCKETS)).astype(np.int32))),
                     pa.ListArray.from_arrays(offsets, pa.array(share)),
                 ],
-                names=["label", "fold", "buckets", "shares"],
+                names=["type", "size", "indices", "values"],
             )
+            label, fold = (batch.column(name).slice(texts.row, len(texts)) for name in ("label", "fold"))
+            yield pa.RecordBatch.from_arrays([label, fold, vectors], names=["label", "fold", "features"])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
@@ -108,29 +113,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classifier | None:
     """Fit on three quarters of the labelled sample, calibrate on the rest; None without both labels."""
-    vector = F.udf(lambda at, values: Vectors.sparse(3 * BUCKETS, at, values), VectorUDT())
+    # Imported here, so that the Python workers, which import this module, don't load it.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.linalg import VectorUDT
+
     features = (
         labelled_sample(docs, labels.withColumn("low", 1 - F.col("quality")), "low", rows)
         .select("text", "label", "fold")
-        .mapInArrow(_feature_rows, "label double, fold int, buckets array<int>, shares array<double>")
+        .mapInArrow(_feature_rows, FEATURES)
     )
-    # Stored in between, so that no task needs two Python workers at once; idle ones keep their memory.
-    found = store(features, "features").select("label", "fold", vector("buckets", "shares").alias("features")).persist()
-    try:
-        kinds = {(r["fold"], r["label"]) for r in found.select((F.col("fold") < 75).alias("fold"), "label").distinct().collect()}
-        if {label for learns, label in kinds if learns} != {0.0, 1.0}:
-            return None
-        model = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False).fit(found.where("fold < 75"))
-        weights = model.coefficients.toArray()
-        slope, intercept = 1.0, float(model.intercept)
-        if {label for learns, label in kinds if not learns} == {0.0, 1.0}:
-            margin = F.udf(lambda x: Vectors.dense([float(x.dot(weights))]), VectorUDT())
-            line = LogisticRegression(regParam=1e-3).fit(found.where("fold >= 75").withColumn("features", margin("features")))
-            if line.coefficients[0] > 0:
-                slope, intercept = float(line.coefficients[0]), float(line.intercept)
-        return Classifier(weights, slope, intercept)
-    finally:
-        found.unpersist()
+    # Stored in between and read as vectors, so that fitting needs neither Python workers nor a cache of its own.
+    found = store(features, "features", StructType().add("label", "double").add("fold", "integer").add("features", VectorUDT()))
+    kinds = {(r["learns"], r["label"]) for r in found.select((F.col("fold") < 75).alias("learns"), "label").distinct().collect()}
+    if {label for learns, label in kinds if learns} != {0.0, 1.0}:
+        return None
+    model = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False).fit(found.where("fold < 75"))
+    slope, intercept = 1.0, float(model.intercept)
+    if {label for learns, label in kinds if not learns} == {0.0, 1.0}:
+        margin = array_to_vector(F.array(vector_to_array("rawPrediction")[1]))
+        judged = model.transform(found.where("fold >= 75")).select("label", margin.alias("features"))
+        line = LogisticRegression(regParam=1e-3).fit(judged)
+        if line.coefficients[0] > 0:
+            slope = float(line.coefficients[0])
+            intercept = slope * float(model.intercept) + float(line.intercept)
+    return Classifier(model.coefficients.toArray(), slope, intercept)
 
 
 def _margins(texts: w.Texts, words: w.Words, weights: np.ndarray) -> np.ndarray:
@@ -201,12 +208,11 @@ def quality_measures(docs: DataFrame, model: Classifier | None) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: Classifier | None) -> DataFrame:
-    """The rows whose text is kept, with all their columns."""
+    """The rows whose text is kept, with all their columns; only the texts go through Python."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [measure(texts, model)["kept"] for texts in w.pieces(batch.column("text"))]
-            if kept:
-                yield batch.filter(pa.array(np.concatenate(kept)))
+    @F.arrow_udf("boolean")
+    def kept(column: pa.Array) -> pa.Array:
+        found = [measure(texts, model)["kept"] for texts in w.pieces(column)]
+        return pa.array(np.concatenate([np.zeros(0, dtype=bool), *found]))
 
-    return docs.mapInArrow(rows, docs.schema)
+    return docs.where(kept("text"))
