@@ -146,7 +146,8 @@ def parse_files(uploads: DataFrame, screen: DataFrame) -> DataFrame:
 
 def csv_scan(parsed: DataFrame) -> DataFrame:
     """Cells of successfully parsed files."""
-    return parsed.where(F.col("parse_ok") == 1).select("file_id", "record_number", "column_number", "column_name", "cell")
+    cells = parsed.where((F.col("parse_ok") == 1) & F.col("column_number").isNotNull())
+    return cells.select("file_id", "record_number", "column_number", "column_name", "cell")
 
 
 def number_value(cell: Column) -> Column:

@@ -17,6 +17,7 @@ write are never visible, because readers go through the catalog.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +53,28 @@ def handled_files(spark: SparkSession, root: str, except_batch: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
-def ingest_batch(uploads: DataFrame, root: str, batch_id: str | None = None, max_bytes: int = ld.MAX_UPLOAD_BYTES) -> str:
-    """Screen, parse, profile and store one batch of landing files; returns the batch's id."""
+#: What is stored about each column of a file, apart from its batch.
+PROFILE = "file_id long, column_number int, column_name string, null_count long, data_type string, role string"
+
+
+def ingest_batch(
+    uploads: DataFrame,
+    root: str,
+    batch_id: str | None = None,
+    max_bytes: int = ld.MAX_UPLOAD_BYTES,
+    screen_files: Callable[[DataFrame, int], DataFrame] = ld.csv_file_screen,
+    parse_files: Callable[[DataFrame, DataFrame], DataFrame] = ld.parse_files,
+) -> str:
+    """Screen, parse, profile and store one batch of landing files; returns the batch's id.
+
+    Files are taken for CSV unless functions for another format are given.
+    """
     spark = uploads.sparkSession
     batch_id = batch_id or uuid.uuid4().hex
     fresh = uploads.dropDuplicates(["file_id"]).join(handled_files(spark, root, batch_id), "file_id", "left_anti")
     fresh = fresh.persist()
-    screen = ld.csv_file_screen(fresh, max_bytes).persist()
-    parsed = ld.parse_files(fresh, screen).persist()
+    screen = screen_files(fresh, max_bytes).persist()
+    parsed = parse_files(fresh, screen).persist()
     roles = ld.csv_column_roles(parsed)
 
     ok_files = parsed.where(F.col("parse_ok") == 1).groupBy("file_id").agg(
@@ -134,3 +149,10 @@ def ingest_outcome(spark: SparkSession, root: str, batch_id: str | None = None)
     quarantine = read_or_empty(spark, f"{root}/quarantine{part}", CATALOG_SCHEMA).select(*cols)
     pending = quarantine.select(*cols).join(catalog.select("file_id"), "file_id", "left_anti")
     return catalog.select(*cols).unionByName(pending).dropDuplicates(["file_id"])
+
+
+def ingested_columns(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
+    """Per file of a batch its columns in file order: name, data type, role and null cells."""
+    profile = spark.read.schema(PROFILE).parquet(f"{root}/profile/batch={batch_id}")
+    column = F.struct("column_number", F.col("column_name").alias("name"), "data_type", "role", "null_count")
+    return profile.groupBy("file_id").agg(F.transform(F.array_sort(F.collect_list(column)), lambda c: c.dropFields("column_number")).alias("columns"))
