@@ -35,6 +35,14 @@ def store(df: DataFrame, name: str, schema: StructType | None = None) -> DataFra
     return spark.read.schema(schema or df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have, made from ``name``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or set on the context."""
     context = spark.sparkContext

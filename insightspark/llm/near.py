@@ -208,5 +208,6 @@ def near_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 def keep_one(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents without all but the first of each component; rows without an id stay."""
-    extra = near_components(docs, percent).where("component_id != doc_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    name = fr.free_name(docs, "_extra")
+    extra = near_components(docs, percent).where("component_id != doc_id").select(F.col("doc_id").alias(name))
+    return docs.join(extra, F.col("doc_id") == F.col(name), "left_anti")

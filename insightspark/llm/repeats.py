@@ -117,15 +117,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    """The rows with all their columns and the spans to remove."""
-    spans = repeated_spans(docs).groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
-    return docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    """The rows with all their columns, and as the last two the starts and ends of the spans to remove."""
+    doc, starts, ends = (fr.free_name(docs, name) for name in ("_doc", "_starts", "_ends"))
+    spans = repeated_spans(docs).groupBy(F.col("doc").alias(doc)).agg(F.collect_list("start").alias(starts), F.collect_list("end").alias(ends))
+    return docs.join(spans, F.col("doc_id") == F.col(doc), "left").drop(doc)
 
 
 def _removed(texts: w.Texts, batch: pa.RecordBatch) -> tuple[w.Words, np.ndarray]:
     """The words of some texts of a batch, and which of them its spans cover."""
     words = w.split_words(texts)
-    starts, ends = (batch.column(name).slice(texts.row, len(texts)) for name in ("_starts", "_ends"))
+    starts, ends = (column.slice(texts.row, len(texts)) for column in batch.columns[-2:])
     counts = np.array([len(x) if x.is_valid else 0 for x in starts], dtype=np.int64)
     begin = np.repeat(words.offsets[:-1], counts)
     first, last = (np.asarray(x.flatten(), dtype=np.int64) + begin for x in (starts, ends))

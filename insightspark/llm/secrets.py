@@ -20,6 +20,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insightspark.llm.fragments import free_name
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -150,19 +152,23 @@ def _spans(rule: Rule, order: int) -> Column:
     return F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows with all their columns and ``secret_spans``: start, end and kind of each secret, by start."""
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "secret_spans") -> DataFrame:
+    """The rows with all their columns and start, end and kind of each secret, by start.
+
+    These stand in ``column``, which replaces one of that name.
+    """
+    candidate, met = free_name(docs, "_candidate"), free_name(docs, "_kinds")
     scanned = [rule for rule in rules if not trigram_query(rule.regex)]
-    found = candidates(docs, rules).select(F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds"))
+    found = candidates(docs, rules).select(F.col("doc_id").alias(candidate), F.col("kinds").alias(met))
     empty = F.lit([]).cast("array<struct<start:int,order:int,end:int,kind:string>>")
     spans = [
-        F.when(F.col("text").rlike(rule.regex) if rule in scanned else F.array_contains("_kinds", rule.kind), _spans(rule, order)).otherwise(empty)
+        F.when(F.col("text").rlike(rule.regex) if rule in scanned else F.array_contains(met, rule.kind), _spans(rule, order)).otherwise(empty)
         for order, rule in enumerate(rules)
     ]
     return (
-        docs.join(found, F.col("doc_id").eqNullSafe(F.col("_candidate")), "left")
-        .withColumn("secret_spans", F.array_sort(F.concat(*[F.coalesce(s, empty) for s in spans])))
-        .drop("_candidate", "_kinds")
+        docs.join(found, F.col("doc_id").eqNullSafe(F.col(candidate)), "left")
+        .withColumn(column, F.array_sort(F.concat(*[F.coalesce(s, empty) for s in spans])))
+        .drop(candidate, met)
     )
 
 
@@ -194,10 +200,11 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         kept = F.concat(state["out"], text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(MASK))
         return F.struct(F.when(apart, kept).otherwise(state["out"]).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
 
+    spans = free_name(docs, "secret_spans")
     masked = F.aggregate(
-        "secret_spans",
+        spans,
         F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
         add,
         lambda state: F.concat(state["out"], text.substr(state["at"] + 1, F.char_length(text))),
     )
-    return find_secrets(docs, rules).withColumn("text", F.when(F.size("secret_spans") > 0, masked).otherwise(text)).drop("secret_spans")
+    return find_secrets(docs, rules, spans).withColumn("text", F.when(F.size(spans) > 0, masked).otherwise(text)).drop(spans)

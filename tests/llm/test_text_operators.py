@@ -234,3 +234,22 @@ def test_toxicity(spark):
     found = {r["doc_id"]: r["predicted"] for r in toxicity.toxicity_scores(docs, labels).collect()}
     assert sum(found[i] == (i % 3 == 0) for i in range(240, 300)) >= 57 and 300 in found
     assert {r["score"] for r in toxicity.toxicity_scores(docs, labels.where("toxic = 0")).collect()} == {0.0}
+
+
+def test_columns_with_clashing_names(spark):
+    """Columns named like those that the operators add for themselves stay as they are."""
+    names = ["_extra", "_doc", "_starts", "_ends", "_candidate", "_KINDS", "secret_spans"]
+    run, secret = " ".join(words(60, 5)), "the password=abcdef123456 of a test"
+    rows = [(1, run, *names), (2, f"{run} {run[:20]}", *names), (3, secret, *names), (4, None, *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{name} string" for name in names))
+
+    def found(result):
+        assert result.columns == docs.columns
+        kept = [tuple(r) for r in result.orderBy("doc_id").collect()]
+        assert all(r[2:] == tuple(names) for r in kept)
+        return {r[0]: r[1] for r in kept}
+
+    assert list(found(near.keep_one(docs))) == [1, 3, 4]
+    assert found(secrets.mask_secrets(docs)) == {1: run, 2: rows[1][1], 3: "the [SECRET] of a test", 4: None}
+    assert found(repeats.cut_repeats(docs))[2] == " ".join(rows[1][1].split()[60:])
+    assert found(quality.keep_good(docs, None)) == {1: run, 2: rows[1][1]}
