@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from insightspark.operators import assistant, landing, seasonal
 from insightspark.plans.findings import STORED, store_findings
+from insightspark.streaming.event_log import EventLog
 from insightspark.streaming.jobs import anomaly_history_stream, dataset_rows_upsert, usage_counter_upsert
 
 
@@ -97,3 +98,14 @@ def test_stored_rows_keep_their_types(spark, tmp_path):
     at = dt.datetime(2024, 1, 1)
     rows = spark.createDataFrame([("007", 0, 1, at), ("007", 0, 2, at)], "dataset_id string, row_index long, row_id long, loaded_at timestamp")
     assert [tuple(r) for r in dataset_rows_upsert(rows, str(tmp_path / "rows")).collect()] == [("007", 0, 2, at)]
+
+
+def _files(path) -> int:
+    return len(list(path.rglob("*.parquet")))
+
+
+def test_row_log_writes_one_file_per_dataset(spark, tmp_path):
+    rows = spark.range(400, numPartitions=8).select(F.col("id").alias("row_id"), F.format_string("d%d", F.col("id") % 5).alias("dataset_id"))
+    log = EventLog(spark, str(tmp_path / "rows"), ["row_id"], rows.schema, partition_by=["dataset_id"])
+    assert log.append_new(rows.union(rows), "0").count() == 400
+    assert _files(tmp_path) == 5
