@@ -109,3 +109,23 @@ def test_row_log_writes_one_file_per_dataset(spark, tmp_path):
     log = EventLog(spark, str(tmp_path / "rows"), ["row_id"], rows.schema, partition_by=["dataset_id"])
     assert log.append_new(rows.union(rows), "0").count() == 400
     assert _files(tmp_path) == 5
+
+
+def test_merged_rows_are_one_file_per_dataset(spark, tmp_path):
+    at = dt.datetime(2025, 3, 1)
+    schema = "dataset_id string, row_index long, row_id long, loaded_at timestamp"
+    rows = spark.createDataFrame([(f"d{i % 4}", i, i, at) for i in range(200)], schema)
+    for _ in range(2):
+        assert dataset_rows_upsert(rows, str(tmp_path / "rows")).count() == 200
+        assert _files(tmp_path) == 4
+
+
+def test_findings_are_one_file_per_dataset(spark, tmp_path):
+    found = spark.range(300, numPartitions=8).select(
+        F.format_string("d%d", F.col("id") % 3).alias("dataset_id"), F.lit("trend").alias("analysis_type"), F.lit("m").alias("metric"),
+        F.lit(0.9).alias("confidence"), F.lit("e").alias("explanation"), F.lit("{}").alias("result"),
+    )
+    insights = spark.createDataFrame([], "dataset_id string, rank int, type string, metric string, priority string, confidence double, title string")
+    store_findings(found, insights, found.select("dataset_id").distinct(), str(tmp_path))
+    assert _files(tmp_path) == 3
+    assert spark.read.schema(STORED).parquet(str(tmp_path)).count() == 303
