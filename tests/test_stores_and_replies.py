@@ -129,3 +129,17 @@ def test_findings_are_one_file_per_dataset(spark, tmp_path):
     store_findings(found, insights, found.select("dataset_id").distinct(), str(tmp_path))
     assert _files(tmp_path) == 3
     assert spark.read.schema(STORED).parquet(str(tmp_path)).count() == 303
+
+
+def test_many_datasets_share_files(spark, tmp_path):
+    insights = spark.createDataFrame([], "dataset_id string, rank int, type string, metric string, priority string, confidence double, title string")
+    found = spark.range(300, numPartitions=8).select(
+        F.format_string("%03d", "id").alias("dataset_id"), F.lit("trend").alias("analysis_type"), F.lit("m").alias("metric"),
+        F.lit(0.9).alias("confidence"), F.lit("e").alias("explanation"), F.lit("{}").alias("result"),
+    )
+    store_findings(found, insights, found.select("dataset_id"), str(tmp_path))
+    store_findings(found.where("false"), insights, found.where("dataset_id = '007'").select("dataset_id"), str(tmp_path))
+    stored = spark.read.schema(STORED).parquet(str(tmp_path))
+    assert _files(tmp_path) <= 64
+    assert {tuple(r) for r in stored.groupBy("analysis_type").count().collect()} == {("trend", 299), ("summary", 300)}
+    assert stored.where("dataset_id = '007'").count() == 1
