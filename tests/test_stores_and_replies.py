@@ -143,3 +143,11 @@ def test_many_datasets_share_files(spark, tmp_path):
     assert _files(tmp_path) <= 64
     assert {tuple(r) for r in stored.groupBy("analysis_type").count().collect()} == {("trend", 299), ("summary", 300)}
     assert stored.where("dataset_id = '007'").count() == 1
+
+
+def test_streamed_datasets_share_files(spark, tmp_path):
+    source, root = str(tmp_path / "source"), tmp_path / "store"
+    rows = [(i, f"{i:03d}", 0, dt.datetime(2024, 1, 1), 1, *[None] * 7) for i in range(300)]
+    spark.createDataFrame(rows, PANEL).coalesce(1).write.parquet(source)
+    assert anomaly_history_stream(spark, source, str(root)).count() == 0
+    assert max(_files(root / "rows"), _files(root / "flags")) <= 64
