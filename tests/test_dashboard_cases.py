@@ -238,3 +238,15 @@ def test_citations_follow_the_column_order(spark):
     replies = spark.createDataFrame(answers, "reply_id long, dataset_id string, kind string, body string")
     found = sorted(listed(assistant.answer_citations(replies, samples), "reply_id", "citation_rank", "column_name", "sample_row_id", "date"))
     assert found == [(1, 1, "site", 2, JAN_2), (1, 2, "admissions", 1, JAN_1), (1, 3, "note", 2, JAN_2)]
+
+
+def test_changes_need_no_positions(spark, flags):
+    rows = [
+        panel_row(1, 2, JAN_2, attendances=100),
+        panel_row(2, 1, JAN_1, attendances=80),
+        panel_row(3, 0, JAN_2, attendances=120),
+    ]
+    chart = dashboard.chart_rows(spark.createDataFrame(rows, PANEL), flags)
+    assert "position" not in chart.columns
+    latest = dashboard.latest_change(chart, flags, dashboard.CHART_ORDER)
+    assert listed(latest, "metric", "latest", "previous") == [("attendances", 100.0, 120.0)]
