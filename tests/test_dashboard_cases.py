@@ -250,3 +250,5 @@ def test_changes_need_no_positions(spark, flags):
     assert "position" not in chart.columns
     latest = dashboard.latest_change(chart, flags, dashboard.CHART_ORDER)
     assert listed(latest, "metric", "latest", "previous") == [("attendances", 100.0, 120.0)]
+    changes = dashboard.period_changes(chart, flags, order=dashboard.CHART_ORDER).where("metric = 'attendances'")
+    assert sorted(listed(changes, "display_rank", "row_id", "change_pct")) == [(1, 3, 20.0), (2, 1, 25.0), (3, 2, None)]
