@@ -4,9 +4,10 @@ Counting operators are plain aggregates.  Admission and upload quotas are
 sequential rules (only admitted or accepted events count), so they are
 folded in event order inside independent groups: requests of a client and
 route more than 60 seconds apart cannot interact, so each (client, route)
-is cut into runs at such idle gaps; upload bytes only interact within one
-client-day.  Request counts and analysis-job counts need no fold: they are
-exact prefix counts computed with the skew-safe ranking and prefix sums.
+is cut into runs at such idle gaps, day by day, so that a busy client's
+requests are spread over many tasks.  Daily quotas only interact within one
+client-day: its requests and analysis jobs are counted in order, and only
+upload bytes need a fold.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from insightspark.functions.constants import REQUEST_KINDS, ROLE_DEFAULT_LIMITS
-from insightspark.functions.ordering import rank_in_order, running_sums, with_halo
+from insightspark.functions.ordering import rank_in_order, running_sums
 
 WINDOW_MICROS = 60 * 1_000_000
 
@@ -120,62 +121,74 @@ def analysis_job_counts(events: DataFrame) -> DataFrame:
 _ADMIT_SCHEMA = StructType(
     [
         StructField("event_id", LongType()),
+        StructField("client_id", StringType()),
+        StructField("route", StringType()),
+        StructField("_t", LongType()),
         StructField("in_window", IntegerType()),
         StructField("admitted", BooleanType()),
     ]
 )
 
 
+def _with_runs(reqs: DataFrame) -> DataFrame:
+    """Add ``_run``, the time ``_t`` at which a request's run of its client and route began.
+
+    Runs are found within days.  A small table says in which run each day begins.
+    """
+    keys = ["client_id", "route"]
+    day = [*keys, "_day"]
+    order = Window.partitionBy(*day).orderBy("_t", "event_id")
+
+    def with_starts(rows: DataFrame) -> DataFrame:
+        gap = F.col("_t") - F.lag("_t").over(order)
+        return rows.withColumn("_start", F.when(gap > WINDOW_MICROS, F.col("_t")))
+
+    reqs = reqs.withColumn("_day", F.to_date("ts"))
+    days = with_starts(reqs.select(*day, "_t", "event_id").repartition(*day)).groupBy(*day).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_start").alias("_start")
+    )
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    gap = F.col("_first") - F.lag("_last").over(by_day)
+    days = days.withColumn("_opens", F.when(gap.isNull() | (gap > WINDOW_MICROS), F.col("_first")))
+    earlier = F.last(F.coalesce("_start", "_opens"), ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(*day, F.coalesce("_opens", earlier).alias("_begins_in"))
+    so_far = F.max("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    runs = with_starts(reqs.repartition(*day)).withColumn("_run", so_far).join(days.hint("shuffle_hash"), day)
+    return runs.withColumn("_run", F.coalesce("_run", "_begins_in"))
+
+
 def rate_limit(events: DataFrame, limits: DataFrame) -> DataFrame:
     """Sliding 60-second admission per client and route; only admitted requests count."""
-    reqs = events.where(F.col("kind").isin(*REQUEST_KINDS)).select("event_id", "client_id", "route", "ts")
+    reqs = events.where(F.col("kind").isin(*REQUEST_KINDS)).select("event_id", "client_id", "route", "ts", F.unix_micros("ts").alias("_t"))
     lim = limits.select("client_id", F.col("requests_per_minute").alias("_limit"))
-    reqs = reqs.join(lim, "client_id", "left").withColumn(
-        "_limit", F.coalesce("_limit", F.lit(ROLE_DEFAULT_LIMITS["viewer"][0]))
-    )
-    reqs = reqs.withColumn("_t", F.unix_micros("ts"))
-    keys = ["client_id", "route"]
-    ranked = rank_in_order(reqs, keys, ["ts", "event_id"], rank_col="_r")
-    halo = with_halo(ranked, "_r", before=1)
-    gap = F.col("_t") - F.lag("_t").over(Window.partitionBy(*keys, "_blk").orderBy("_r"))
-    starts = (
-        halo.withColumn("_start", F.when(gap.isNull() | (gap > WINDOW_MICROS), 1).otherwise(0))
-        .where(~F.col("_halo"))
-        .drop("_blk", "_halo")
-    )
-    runs = running_sums(starts, keys, "_r", {"_start": "_run"}, inclusive=True)
-    window = WINDOW_MICROS
 
     def admit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["client_id", "route", "_run", "_r"])
-        ts = pdf["_t"].to_numpy()
-        limits_arr = pdf["_limit"].to_numpy()
-        run_key = (pdf["client_id"] + "\x00" + pdf["route"] + "\x00" + pdf["_run"].astype(str)).to_numpy()
-        counts = np.zeros(len(pdf), dtype=np.int32)
-        ok = np.zeros(len(pdf), dtype=bool)
+        run = pdf.groupby(["client_id", "route", "_run"], sort=False, dropna=False).ngroup().to_numpy()
+        order = np.lexsort((pdf["event_id"].to_numpy(), pdf["_t"].to_numpy(), run))
+        pdf = pdf.iloc[order]
+        counts, ok = [], []
         admitted_ts: deque[int] = deque()
         current = None
-        for i, t in enumerate(ts):
-            if run_key[i] != current:
-                current = run_key[i]
+        for key, t, limit in zip(run[order].tolist(), pdf["_t"].tolist(), pdf["_limit"].tolist(), strict=True):
+            if key != current:
+                current = key
                 admitted_ts = deque()
-            while admitted_ts and admitted_ts[0] < t - window:
+            while admitted_ts and admitted_ts[0] < t - WINDOW_MICROS:
                 admitted_ts.popleft()
-            counts[i] = len(admitted_ts)
-            limit = int(limits_arr[i])
-            if limit <= 0 or counts[i] < limit:
-                ok[i] = True
+            counts.append(len(admitted_ts))
+            ok.append(limit <= 0 or len(admitted_ts) < limit)
+            if ok[-1]:
                 admitted_ts.append(t)
-        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "in_window": counts, "admitted": ok})
+        return pdf[["event_id", "client_id", "route", "_t"]].assign(in_window=np.array(counts, dtype=np.int32), admitted=np.array(ok, dtype=bool))
 
-    buckets = fold_buckets(events)
+    runs = _with_runs(reqs).join(lim, "client_id", "left")
     decided = (
-        runs.select(*keys, "_run", "_r", "_t", "_limit", "event_id")
-        .withColumn("_bucket", F.pmod(F.xxhash64(*keys, "_run"), F.lit(buckets)))
+        runs.select("client_id", "route", "_run", "_t", "event_id", F.coalesce("_limit", F.lit(ROLE_DEFAULT_LIMITS["viewer"][0])).alias("_limit"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("client_id", "route", "_run"), F.lit(fold_buckets(events))))
         .groupBy("_bucket")
         .applyInPandas(admit, _ADMIT_SCHEMA)
     )
-    return reqs.select("event_id", "client_id", "route", "ts").join(decided, "event_id")
+    return decided.select("event_id", "client_id", "route", F.timestamp_micros("_t").alias("ts"), "in_window", "admitted")
 
 
 _BYTES_SCHEMA = StructType(
