@@ -191,12 +191,9 @@ def rate_limit(events: DataFrame, limits: DataFrame) -> DataFrame:
     return decided.select("event_id", "client_id", "route", F.timestamp_micros("_t").alias("ts"), "in_window", "admitted")
 
 
-_BYTES_SCHEMA = StructType(
-    [
-        StructField("event_id", LongType()),
-        StructField("bytes_used", LongType()),
-        StructField("upload_ok", BooleanType()),
-    ]
+_BYTES_SCHEMA = (
+    "event_id long, client_id string, _day int, kind string, requests_used long, request_ok boolean, "
+    "jobs_used long, bytes_used long, accepted boolean"
 )
 
 
@@ -214,63 +211,59 @@ def quota_check(events: DataFrame, limits: DataFrame, admission: DataFrame) -> D
         .withColumn("daily_analysis_jobs_limit", F.coalesce("daily_analysis_jobs_limit", F.lit(defaults[3])))
         .join(admission.select("event_id", "admitted"), "event_id")
     )
-    keys = ["client_id", "usage_date"]
-    ranked = rank_in_order(reqs, keys, ["ts", "event_id"], rank_col="requests_used")
-    ranked = ranked.withColumn("request_ok", F.col("requests_used") < F.col("daily_requests_limit"))
-    eligible = F.col("admitted") & F.col("request_ok")
-    ranked = ranked.withColumn(
-        "_job", F.when((F.col("kind") == "analysis_started") & eligible, 1).otherwise(0)
+    # A client-day is counted in order by one task; the fold of its uploads needs no other shuffle.
+    reqs = reqs.withColumn("_bucket", F.pmod(F.xxhash64("client_id", "usage_date"), F.lit(fold_buckets(events)))).repartition("_bucket")
+    order = Window.partitionBy("_bucket", "client_id", "usage_date").orderBy("ts", "event_id")
+    job = F.col("kind") == "analysis_started"
+    counted = (
+        reqs.withColumn("requests_used", (F.row_number().over(order) - 1).cast("long"))
+        .withColumn("request_ok", F.col("requests_used") < F.col("daily_requests_limit"))
+        .withColumn("_eligible", F.col("admitted") & F.col("request_ok"))
+        .withColumn("_jobs_before", F.count_if(job & F.col("_eligible")).over(order.rowsBetween(Window.unboundedPreceding, -1)))
     )
-    counted = running_sums(ranked, keys, "requests_used", {"_job": "_jobs_before"})
     jobs_used = F.least(F.col("_jobs_before"), F.greatest(F.col("daily_analysis_jobs_limit"), F.lit(0)))
 
     def fold_bytes(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["client_id", "usage_date", "requests_used"])
-        day_key = (pdf["client_id"] + "\x00" + pdf["usage_date"].astype(str)).to_numpy()
-        limits_arr = pdf["daily_upload_bytes_limit"].to_numpy()
-        size = pdf["bytes"].fillna(0).astype("int64").to_numpy()
-        ok_in = pdf["_eligible"].to_numpy()
-        before = np.zeros(len(pdf), dtype=np.int64)
-        accepted = np.zeros(len(pdf), dtype=bool)
-        used = 0
-        current = None
-        for i in range(len(pdf)):
-            if day_key[i] != current:
-                current = day_key[i]
-                used = 0
-            before[i] = used
-            if ok_in[i] and used + size[i] <= int(limits_arr[i]):
-                accepted[i] = True
-                used += max(int(size[i]), 0)
-        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "bytes_used": before, "upload_ok": accepted})
-
-    uploads = (
-        counted.where(F.col("kind") == "upload")
-        .withColumn("_eligible", eligible)
-        .select(*keys, "event_id", "requests_used", "bytes", "daily_upload_bytes_limit", "_eligible")
-    )
-    folded = (
-        uploads.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(fold_buckets(events))))
+        """Accept uploads in order while their client-day has bytes left."""
+        uploads = np.flatnonzero(pdf["kind"].to_numpy() == "upload")
+        some = pdf.iloc[uploads]
+        day = some.groupby(["client_id", "_day"], sort=False, dropna=False).ngroup().to_numpy()
+        order = np.lexsort((some["requests_used"].to_numpy(), day))
+        some = some.iloc[order]
+        before, accepted = [], []
+        used, current = 0, None
+        for key, size, limit, eligible in zip(day[order].tolist(), some["_bytes"].tolist(), some["_limit"].tolist(), some["accepted"].tolist(), strict=True):
+            if key != current:
+                used, current = 0, key
+            before.append(used)
+            accepted.append(eligible and used + size <= limit)
+            if accepted[-1]:
+                used += max(size, 0)
+        bytes_used, ok = np.zeros(len(pdf), dtype=np.int64), pdf["accepted"].to_numpy(dtype=bool, copy=True)
+        bytes_used[uploads[order]], ok[uploads[order]] = before, accepted
+        return pdf.drop(columns=["_bucket", "_bytes", "_limit"]).assign(bytes_used=bytes_used, accepted=ok)
+
+    decided = (
+        counted.select(
+            "_bucket", "event_id", "client_id", F.unix_date("usage_date").alias("_day"), "kind", "requests_used", "request_ok",
+            jobs_used.cast("long").alias("jobs_used"),
+            F.coalesce("bytes", F.lit(0)).cast("long").alias("_bytes"),
+            F.col("daily_upload_bytes_limit").cast("long").alias("_limit"),
+            (F.col("_eligible") & (~job | (F.col("_jobs_before") < F.col("daily_analysis_jobs_limit")))).alias("accepted"),
+        )
         .groupBy("_bucket")
         .applyInPandas(fold_bytes, _BYTES_SCHEMA)
     )
-    out = counted.join(folded, "event_id", "left")
-    kind = F.col("kind")
-    accepted = (
-        F.when(kind == "upload", F.coalesce(F.col("upload_ok"), F.lit(False)))
-        .when(kind == "analysis_started", eligible & (F.col("_jobs_before") < F.col("daily_analysis_jobs_limit")))
-        .otherwise(eligible)
-    )
-    return out.select(
+    return decided.select(
         "event_id",
         "client_id",
-        "usage_date",
+        F.date_from_unix_date("_day").alias("usage_date"),
         "kind",
-        F.col("requests_used").cast("long").alias("requests_used"),
+        "requests_used",
         "request_ok",
-        F.when(kind == "upload", F.col("bytes_used")).cast("long").alias("bytes_used"),
-        F.when(kind == "analysis_started", jobs_used).cast("long").alias("jobs_used"),
-        accepted.alias("accepted"),
+        F.when(F.col("kind") == "upload", F.col("bytes_used")).alias("bytes_used"),
+        F.when(job, F.col("jobs_used")).alias("jobs_used"),
+        "accepted",
     )
 
 

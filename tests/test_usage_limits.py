@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from insightspark.functions import ordering
 from insightspark.operators import usage
@@ -34,3 +35,14 @@ def test_a_run_of_requests_goes_on_after_midnight(spark, nothing_stored):
     got = {r["event_id"]: (r["in_window"], r["admitted"], r["ts"]) for r in usage.rate_limit(spark.createDataFrame(rows, EVENT), limits).collect()}
     admitted = [True, False, True, False, True, False]
     assert got == {i: (0 if ok else 1, ok, rows[i][1]) for i, ok in enumerate(admitted)}
+
+
+def test_upload_bytes_start_anew_each_day(spark, nothing_stored):
+    rows = [(i, _after(s), "c", "POST:/x", "upload", 200, size) for i, (s, size) in enumerate([(0, 6), (10, 5), (20, 4), (70, 9), (80, None)])]
+    events = spark.createDataFrame(rows, EVENT)
+    limits = spark.createDataFrame(
+        [("c", 9, 10, 1)], "client_id string, daily_requests_limit int, daily_upload_bytes_limit long, daily_analysis_jobs_limit int"
+    )
+    admission = events.select("event_id", F.lit(True).alias("admitted"))
+    got = {r["event_id"]: (r["requests_used"], r["bytes_used"], r["accepted"]) for r in usage.quota_check(events, limits, admission).collect()}
+    assert got == {0: (0, 0, True), 1: (1, 6, False), 2: (2, 6, True), 3: (0, 0, True), 4: (1, 9, True)}
