@@ -275,7 +275,7 @@ def dashboard_payload(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_briefings(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Executive briefing of every dataset with key insights; also written as one Markdown report each."""
     ins = DashboardInputs(spark, folder)
-    briefings = br.dataset_briefings(ins.insights, ins.ranking, tr.finding_text(ins.trends), ins.anomalies, ins.correlations)
+    briefings = br.dataset_briefings(ins.insights, ins.ranking, tr.finding_text(ins.trends), ins.flagged, ins.correlations)
     briefings = materialize(briefings)
     br.markdown_reports(briefings).write.parquet(path or fresh_location(spark, "briefings"))
     return briefings

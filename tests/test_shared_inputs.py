@@ -17,3 +17,9 @@ def test_small_results_are_stored(spark, data_dir, capsys):
         frame.explain()
         plan = capsys.readouterr().out
         assert "Scan parquet" in plan and "Exchange" not in plan
+
+
+def test_anomalies_are_found_once(spark, data_dir, capsys):
+    DashboardInputs(spark, f"{data_dir}/sf0.001").flagged.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Exchange" not in plan
